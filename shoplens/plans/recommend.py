@@ -80,15 +80,15 @@ def weighted_category_score(stats: DataFrame) -> DataFrame:
                  .withColumn("score", v * r + r * F.col("user_mean")))
 
 
-CATEGORY_RANK_ORDER = (F.col("score").desc(), F.col("review_count").desc(),
-                       F.col("category1").asc(), F.col("category2").asc())
+def category_rank_order() -> list:
+    return [F.col("score").desc(), F.col("review_count").desc(), F.col("category1").asc(), F.col("category2").asc()]
 
 
 def recommend_categories(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` subcategories per customer by weighted category score."""
     kept = in_catalog(reviews, dedupe_variants(products))
     scored = weighted_category_score(category_rating_stats(kept))
-    top = first_n(scored, ["user_id"], CATEGORY_RANK_ORDER, k)
+    top = first_n(scored, ["user_id"], category_rank_order(), k)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "category1", "category2",
                       "avg_rating", "review_count", "score")
 
@@ -105,7 +105,8 @@ def customer_review_history(reviews: DataFrame, user_id: str | None = None) -> D
 # ---------------------------------------------------------------------------
 # Product ranking (anonymous) and personal product recommendation.
 
-PRODUCT_RANK_ORDER = (F.col("score").desc(), F.col("review_count").desc(), F.col("product_id").asc())
+def product_rank_order() -> list:
+    return [F.col("score").desc(), F.col("review_count").desc(), F.col("product_id").asc()]
 
 
 def product_scores(guest_mart: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def product_scores(guest_mart: DataFrame) -> DataFrame:
 
 def rank_products(guest_mart: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` products per subcategory by ``v*r + r*C``."""
-    top = first_n(product_scores(guest_mart), ["category1", "category2"], PRODUCT_RANK_ORDER, k)
+    top = first_n(product_scores(guest_mart), ["category1", "category2"], product_rank_order(), k)
     return top.select("category1", "category2", F.col("rank").cast("int").alias("rank"), "product_id",
                       "product_rating", "review_count", "score")
 

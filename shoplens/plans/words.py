@@ -18,7 +18,9 @@ from shoplens.operators.dedupe import first_n
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.sources.tables import read_table
 
-WORD_RANK = (F.col("n").desc(), F.col("word").asc())
+
+def word_rank() -> list:
+    return [F.col("n").desc(), F.col("word").asc()]
 
 
 def stopword_set(lists: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def word_counts(texts: DataFrame, groups: list[str], stopwords: DataFrame, min_c
 def top_words(text_mart: DataFrame, stopwords: DataFrame, k: int = 20,
               groups=("category1", "category2")) -> DataFrame:
     counts = word_counts(text_mart, list(groups), stopwords)
-    top = first_n(counts, list(groups), WORD_RANK, k)
+    top = first_n(counts, list(groups), word_rank(), k)
     return top.select(*groups, F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
