@@ -254,10 +254,14 @@ def encoder_inputs(tokenized: DataFrame, vocab: DataFrame, max_len: int = 64, un
          .alias("attention_mask"))
 
 
+def drop_empty_sequences(encoded: DataFrame, keep_splits=("test",)) -> DataFrame:
+    """Drop rows left without ids, except in ``keep_splits`` (test rows are scored as they are)."""
+    return encoded.where(F.col("split").isin(list(keep_splits)) | (F.size("ids") > 0))
+
+
 def prepare_corpus(texts: DataFrame, vocab: DataFrame, max_len: int = 300) -> DataFrame:
     """Encoded and padded texts; empty training and validation rows dropped, test rows kept."""
-    encoded = map_tokens(texts, vocab)
-    kept = encoded.where((F.col("split") == "test") | (F.size("ids") > 0))
+    kept = drop_empty_sequences(map_tokens(texts, vocab))
     return kept.select("content", "split", "label", pad_front("ids", max_len).alias("seq"))
 
 
