@@ -165,26 +165,26 @@ def rare_word_stats(texts: DataFrame, threshold: int = 3) -> DataFrame:
 
 def map_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", out_col: str = "ids",
                key: str = "content", unknown: int | None = None, offset: int = 0) -> DataFrame:
-    """Tokens → vocabulary ids in token order.
+    """Tokens → vocabulary ids in token order, one row per input row (``key`` unique).
 
     Unknown tokens vanish (``unknown=None``) or become ``unknown``.  Token
-    occurrences are exploded with their positions, joined to the vocabulary
-    (broadcast when it is small enough) and gathered back per text in position
-    order; texts without tokens keep an empty array.
+    occurrences are exploded with their positions (texts without tokens keep
+    one empty row), joined to the vocabulary (broadcast when small enough) and
+    gathered back per text in position order, carrying the text's other
+    columns through the same aggregate: one shuffle in all.
     """
     from shoplens.operators.joins import bounded_broadcast
-    occ = df.select(key, F.posexplode(tokens_col).alias("_pos", "word"))
+    others = [c for c in df.columns if c not in (key, tokens_col)]
+    occ = df.select(key, *others, F.posexplode_outer(tokens_col).alias("_pos", "word"))
     v = bounded_broadcast(vocab.select("word", (F.col("word_id") + offset).cast("int").alias("_id")),
                           2_000_000)
-    how = "inner" if unknown is None else "left"
-    joined = occ.join(v, "word", how)
+    joined = occ.join(v, "word", "left")
     if unknown is not None:
-        joined = joined.withColumn("_id", F.coalesce(F.col("_id"), F.lit(unknown)))
-    gathered = (joined.groupBy(key)
-                      .agg(F.sort_array(F.collect_list(F.struct("_pos", "_id"))).alias("_ids"))
-                      .select(key, F.col("_ids._id").alias(out_col)))
-    return (df.join(gathered, key, "left")
-              .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<int>"))))
+        joined = joined.withColumn("_id", F.when(F.col("word").isNotNull(),
+                                                 F.coalesce(F.col("_id"), F.lit(unknown))))
+    pairs = F.filter(F.sort_array(F.collect_list(F.struct("_pos", "_id"))), lambda x: x["_id"].isNotNull())
+    gathered = joined.groupBy(key).agg(*[F.first(c).alias(c) for c in others], pairs.alias("_pairs"))
+    return gathered.select(key, *others, F.transform("_pairs", lambda x: x["_id"]).alias(out_col))
 
 
 def encode_tokens(texts: DataFrame, vocab: DataFrame) -> DataFrame:

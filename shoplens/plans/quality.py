@@ -115,14 +115,16 @@ def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_reviews_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write invalid reviews with their reasons to a quarantine table and valid ones onward.
 
-    Both tables come from one checked scan, cut from its lineage once so the
-    two writes do not each re-read and re-check the reviews.
+    One pass writes both: the checked rows are partitioned by ``valid``, so
+    ``valid=false`` is the quarantine table and ``valid=true`` the onward one.
     """
     out_dir = out_dir or run_dir(spark, "validated")
-    checked = validate_reviews(read_table(spark, data_dir, "reviews")).checkpoint()
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    checked.where(F.col("valid")).drop("reasons").write.mode("overwrite").parquet(os.path.join(out_dir, "accepted"))
-    bad = spark.read.parquet(os.path.join(out_dir, "quarantine")).select("product_id", "position", "valid", "reasons")
-    good = (spark.read.parquet(os.path.join(out_dir, "accepted"))
-                 .select("product_id", "position", "valid", F.array().cast("array<string>").alias("reasons")))
-    return bad.unionByName(good)
+    checked = validate_reviews(read_table(spark, data_dir, "reviews"))
+    checked.write.mode("overwrite").partitionBy("valid").parquet(os.path.join(out_dir, "checked"))
+    return (spark.read.parquet(os.path.join(out_dir, "checked"))
+                 .select("product_id", "position", F.col("valid").cast("boolean").alias("valid"), "reasons"))
+
+
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Invalid reviews written by ``validate_reviews_job``, with their reasons."""
+    return spark.read.parquet(os.path.join(out_dir, "checked", "valid=false"))

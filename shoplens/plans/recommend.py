@@ -142,13 +142,14 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
 
     Emitting every product of every recommended subcategory for every customer
     grows as customers times products.  Instead each (customer, subcategory)
-    pair takes only the head of that subcategory's ranked product list that
-    can still matter: ``k`` products, plus the products the customer already
-    reviewed there, plus the subcategory's products that are listed under more
-    than one subcategory (those may be claimed by a better-ranked category of
-    the same customer).  Any product beyond that head is preceded by ``k``
-    eligible products of the same subcategory, all of which outrank it, so the
-    result is exact.  The head is joined by explicit rank numbers, an equi-join.
+    pair takes only the head of that subcategory's ranked list that can still
+    matter: ``k`` products, plus the products the customer already reviewed
+    there, plus the products it shares with the customer's better-ranked
+    subcategories (those are claimed by the better category).  Beyond that head
+    at least ``k`` eligible products of the same subcategory outrank every
+    other product, so the result is exact.  The head is joined by explicit rank
+    numbers (an equi-join), and every intermediate grows with the customers'
+    own categories and reviews, never with customers times catalog size.
     """
     cats = top_categories if top_categories is not None else recommend_categories(reviews, products, k)
     cats = cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank"))
@@ -156,29 +157,42 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
     # Within one subcategory the final order is score desc, product_id asc.
     w = Window.partitionBy("category1", "category2").orderBy(F.col("score").desc(), F.col("product_id").asc())
     ranked = scored.withColumn("pos", F.row_number().over(w))
-    multi = (scored.groupBy("product_id").agg(F.count("*").alias("_n_cat"))
-                   .where(F.col("_n_cat") > 1).select("product_id"))
-    multi_listed = scored.join(multi, "product_id", "left_semi")
-    multi_per_cat = multi_listed.groupBy("category1", "category2").agg(F.count("*").alias("_m"))
-    # Best category rank of each multi-listed product among the customer's categories.
-    claims = (cats.join(multi_listed.select("product_id", "category1", "category2"),
-                        ["category1", "category2"])
-                  .groupBy("user_id", "product_id").agg(F.min("cat_rank").alias("_best")))
+
+    membership = scored.select("product_id", "category1", "category2")
+    multi = membership.groupBy("product_id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    shared_members = membership.join(multi.select("product_id"), "product_id", "left_semi")
+    a, b = shared_members.alias("a"), shared_members.alias("b")
+    shared = (a.join(b, "product_id")
+               .where((F.col("a.category1") != F.col("b.category1")) | (F.col("a.category2") != F.col("b.category2")))
+               .groupBy(F.col("a.category1").alias("category1"), F.col("a.category2").alias("category2"),
+                        F.col("b.category1").alias("other1"), F.col("b.category2").alias("other2"))
+               .agg(F.count("*").alias("_shared")))
+    # Pairs of one customer's own top-k categories: at most k*(k-1)/2 per customer.
+    better = (cats.alias("c").join(cats.alias("o"), "user_id")
+                  .where(F.col("o.cat_rank") < F.col("c.cat_rank"))
+                  .select("user_id", F.col("c.category1").alias("category1"), F.col("c.category2").alias("category2"),
+                          F.col("o.category1").alias("other1"), F.col("o.category2").alias("other2")))
+    claimed_per_cat = (better.join(shared, ["category1", "category2", "other1", "other2"])
+                             .groupBy("user_id", "category1", "category2").agg(F.sum("_shared").alias("_e")))
     reviewed = (reviews.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
                        .select("user_id", "product_id").distinct())
-    reviewed_per_cat = (reviewed.join(scored.select("product_id", "category1", "category2"), "product_id")
-                                .groupBy("user_id", "category1", "category2")
-                                .agg(F.count("*").alias("_d")))
+    reviewed_per_cat = (reviewed.join(membership, "product_id")
+                                .groupBy("user_id", "category1", "category2").agg(F.count("*").alias("_d")))
     heads = (cats.join(reviewed_per_cat, ["user_id", "category1", "category2"], "left")
-                 .join(multi_per_cat, ["category1", "category2"], "left")
-                 .withColumn("_need", F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_m", F.lit(0)))
+                 .join(claimed_per_cat, ["user_id", "category1", "category2"], "left")
+                 .withColumn("_need", F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_e", F.lit(0)))
                  .select("user_id", "category1", "category2", "cat_rank",
                          F.explode(F.sequence(F.lit(1), F.col("_need").cast("int"))).alias("pos")))
     cands = (heads.join(ranked, ["category1", "category2", "pos"], "inner")
-                  .join(reviewed, ["user_id", "product_id"], "left_anti")
-                  .join(claims, ["user_id", "product_id"], "left")
+                  .join(reviewed, ["user_id", "product_id"], "left_anti"))
+    # A candidate listed in several of the customer's categories belongs to the best-ranked one.
+    claims = (cands.select("user_id", "product_id").distinct()
+                   .join(shared_members, "product_id")
+                   .join(cats, ["user_id", "category1", "category2"])
+                   .groupBy("user_id", "product_id").agg(F.min("cat_rank").alias("_best")))
+    owned = (cands.join(claims, ["user_id", "product_id"], "left")
                   .where(F.col("_best").isNull() | (F.col("cat_rank") <= F.col("_best"))))
-    best = keep_first(cands, ["user_id", "product_id"], [F.col("cat_rank").asc()])
+    best = keep_first(owned, ["user_id", "product_id"], [F.col("cat_rank").asc()])
     top = first_n(best, ["user_id"], [F.col("score").desc(), F.col("cat_rank").asc(),
                                      F.col("product_id").asc()], k)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "product_id",

@@ -104,10 +104,10 @@ def balanced_sample(reviews: DataFrame, products: DataFrame | None = None, cap:
     4. Blank reviews are removed; ``f`` = rows left; keep only ``f >= min_kept``.
     5. The two other classes are taken by rule 3 with ``f`` for ``m``, blanks removed.
     """
-    rated = rated_reviews(reviews)
     if products is not None:
-        rated = rated.join(bounded_broadcast(products.select("product_id").distinct()),
-                           "product_id", "left_semi")
+        reviews = reviews.join(bounded_broadcast(products.select("product_id").distinct()),
+                               "product_id", "left_semi")
+    rated = rated_reviews(reviews)
     limit = 5 * -(-cap // 5)  # page(cap): no star ever needs more rows
     ranked = first_n(rated, ["product_id", "rating"], list(REVIEW_ORDER), limit, rank_col="star_pos")
     star_sizes = rated.groupBy("product_id", "rating").agg(F.count("*").alias("n_star"))
