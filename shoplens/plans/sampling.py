@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,11 +187,15 @@ def label_ratings(reviews: DataFrame) -> DataFrame:
 # Collection job: nested sample store with restart.
 
 def collect_samples(spark: SparkSession, data_dir: str, store: str, batch_products: int | None = None) -> DataFrame:
-    """Append nested samples for planned products not yet in ``store``.
-
-    Products already written are skipped, so a stopped run resumes where it
-    stopped and a finished run writes nothing new.  ``batch_products`` limits
-    how many pending products one call handles (a whole run when None).
+    """Add nested samples for planned products not yet processed in ``store``.
+
+    Products already processed are skipped, so a stopped run resumes where it
+    stopped and a finished run writes nothing new.  Each call's products form
+    one batch, stored under a batch key derived from the batch itself (its
+    smallest product id) with partition overwrite: if a run dies after writing
+    samples but before recording progress, the rerun picks the same products
+    and replaces that batch instead of adding to it.  ``batch_products``
+    limits how many pending products one call handles (all when None).
     """
     products = read_table(spark, data_dir, "products")
     reviews = read_table(spark, data_dir, "reviews")
@@ -199,17 +204,23 @@ def collect_samples(spark: SparkSession, data_dir: str, store: str, batch_produc
     nested_path = os.path.join(store, "nested")
     done = _read_if_present(spark, done_path)
     if done is not None:
-        plan = plan.join(done, "product_id", "left_anti")
+        plan = plan.join(done.select("product_id"), "product_id", "left_anti")
     if batch_products is not None:
         plan = plan.orderBy("product_id").limit(batch_products)
-    sample = balanced_sample(reviews, plan)
-    nest_reviews(sample).write.mode("append").parquet(nested_path)
-    plan.write.mode("append").parquet(done_path)
-    return spark.read.parquet(nested_path)
+    plan = plan.checkpoint()
+    key = plan.agg(F.min("product_id")).first()[0]
+    nested = nest_reviews(balanced_sample(reviews, plan)).withColumn("batch", F.lit(key).cast("long"))
+    if key is not None:
+        (nested.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("batch").parquet(nested_path))
+        plan.withColumn("batch", F.lit(key)).write.mode("append").parquet(done_path)
+    try:
+        return spark.read.schema(nested.schema).parquet(nested_path)
+    except AnalysisException:
+        return spark.createDataFrame([], nested.schema)
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -237,8 +248,7 @@ def minority_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_review_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_dir(spark, "sample")
-    collect_samples(spark, data_dir, store)
-    return flatten_reviews(spark.read.parquet(os.path.join(store, "nested")))
+    return flatten_reviews(collect_samples(spark, data_dir, store))
 
 
 def flatten_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
