@@ -45,10 +45,14 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
                     "local_occ_cnt", "qur_rate", "std_day"))
 
 
-def daily_cases(feed: DataFrame, exclude=NON_REGIONS) -> DataFrame:
-    """Typed daily fact rows from the latest successful fetch of each requested day."""
+def daily_cases_by_request(feed: DataFrame, exclude=NON_REGIONS) -> DataFrame:
+    """Typed fact rows of each requested day's latest successful fetch, with ``request_day``.
+
+    A fetch may carry items of another day than the one requested, so stores
+    replace rows by ``request_day``: the unit a rerun or a late retry replaces.
+    """
     latest = keep_first(successful(feed), ["request_day"], [F.col("fetched_at").desc()])
-    items = latest.select(F.inline("items"))
+    items = latest.select("request_day", F.inline("items"))
     regions = items.where(~F.coalesce(F.col("gubun").isin(list(exclude)), F.lit(False)))
     return (regions.select(
                 F.col("gubun").alias("region"),
@@ -56,10 +60,16 @@ def daily_cases(feed: DataFrame, exclude=NON_REGIONS) -> DataFrame:
                 feed_integer("death_cnt").alias("deaths"),
                 feed_integer("def_cnt").alias("confirmed"),
                 feed_integer("local_occ_cnt").alias("local_cases"),
-                feed_decimal("qur_rate").alias("case_rate"))
+                feed_decimal("qur_rate").alias("case_rate"),
+                "request_day")
             .distinct())
 
 
+def daily_cases(feed: DataFrame, exclude=NON_REGIONS) -> DataFrame:
+    """Typed daily fact: latest successful fetch per requested day, identical rows collapsed."""
+    return daily_cases_by_request(feed, exclude).drop("request_day").distinct()
+
+
 def ingest_failures(feed: DataFrame) -> DataFrame:
     """One record per failed fetch, with whether a later fetch of the day succeeded.
 
@@ -92,11 +102,12 @@ def surrogate_keys(fact: DataFrame) -> DataFrame:
     return keyed
 
 
-def density_mart(fact: DataFrame, regions: DataFrame) -> DataFrame:
+def density_mart(fact: DataFrame, regions: DataFrame, keep=()) -> DataFrame:
+    """``ceil(population / area)`` beside the case rate; ``keep`` carries extra fact columns."""
     r = bounded_broadcast(regions.select("region", "population", "area"))
     return (fact.join(r, "region")
                 .select("region", ceil_ratio("population", "area").alias("density"),
-                        "case_rate", "day", key_id("region", "day").alias("id")))
+                        "case_rate", "day", key_id("region", "day").alias("id"), *keep))
 
 
 def pivot_doses(doses: DataFrame, values=DOSES) -> DataFrame:
@@ -105,20 +116,22 @@ def pivot_doses(doses: DataFrame, values=DOSES) -> DataFrame:
     return wide.select("region", "day", *[F.col(v).alias(v.lower()) for v in values])
 
 
-def vaccination_mart(fact: DataFrame, regions: DataFrame, doses: DataFrame) -> DataFrame:
+def vaccination_mart(fact: DataFrame, regions: DataFrame, doses: DataFrame, keep=()) -> DataFrame:
+    """Third doses per 100,000 people beside the case rate."""
     r = bounded_broadcast(regions.select("region", "population"))
     wide = pivot_doses(doses).select("region", "day", "v3")
     return (fact.join(r, "region").join(wide, ["region", "day"])
                 .select("region", "day", per_capita("v3", "population").alias("third_dose_rate"),
-                        "case_rate", key_id("region", "day").alias("id")))
+                        "case_rate", key_id("region", "day").alias("id"), *keep))
 
 
-def facility_mart(fact: DataFrame, regions: DataFrame, facilities: DataFrame) -> DataFrame:
+def facility_mart(fact: DataFrame, regions: DataFrame, facilities: DataFrame, keep=()) -> DataFrame:
+    """Facilities per 100,000 people beside the case rate."""
     r = bounded_broadcast(regions.select("region", "population"))
     f = bounded_broadcast(facilities.select("region", "facility_count"))
     return (fact.join(r, "region").join(f, "region")
                 .select("region", per_capita("facility_count", "population").alias("facility_rate"),
-                        "case_rate", "day", key_id("region", "day").alias("id")))
+                        "case_rate", "day", key_id("region", "day").alias("id"), *keep))
 
 
 def weekday_totals(fact: DataFrame) -> DataFrame:
@@ -154,67 +167,91 @@ def latest_snapshot(fact: DataFrame, day_col: str = "day") -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Stored fact and marts, partitioned by day.
+# The regional store: fact and marts kept by requested day.
+#
+# Every stored row carries the ``request_day`` whose fetch produced it, and
+# tables are partitioned by it with dynamic partition overwrite: loading a day
+# again, a late retry, or a backfill in any order replaces exactly the rows of
+# that request.  Mart rows also carry the fact columns they come from, so
+# readers collapse identical fact rows across requests exactly as the batch
+# fact does.  Weekday running totals depend on every day and are rewritten
+# whole (one row per calendar day).
+
+MART_COLUMNS = {
+    "density": ("region", "density", "case_rate", "day", "id"),
+    "vaccination": ("region", "day", "third_dose_rate", "case_rate", "id"),
+    "facility": ("region", "facility_rate", "case_rate", "day", "id"),
+}
+CARRIED = ("deaths", "confirmed", "local_cases", "request_day")
+
+
+def write_requests(df: DataFrame, path: str) -> None:
+    """Replace the ``request_day`` partitions present in ``df``; other requests stay."""
+    (df.repartition("request_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("request_day").parquet(path))
 
-def write_days(df: DataFrame, path: str) -> None:
-    """Replace the ``day`` partitions present in ``df``; other days stay.
 
-    Rows are clustered by day first, so each day partition gets one file.
-    """
-    (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("day").parquet(path))
+def read_fact(spark: SparkSession, store: str) -> DataFrame:
+    """The stored daily fact, identical rows of different requests collapsed."""
+    return spark.read.parquet(os.path.join(store, "daily_cases")).select(*FACT_COLUMNS).distinct()
 
 
-def read_days(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_mart(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A stored mart: one row per distinct fact row."""
+    df = spark.read.parquet(os.path.join(store, name))
+    return df.dropDuplicates(list(FACT_COLUMNS)).select(*MART_COLUMNS[name])
+
+
+def store_marts(fact_by_request: DataFrame, dims: dict[str, DataFrame], store: str) -> None:
+    regions = dims["region_stats"]
+    write_requests(density_mart(fact_by_request, regions, CARRIED), os.path.join(store, "density"))
+    write_requests(vaccination_mart(fact_by_request, regions, dims["dose_counts"], CARRIED),
+                   os.path.join(store, "vaccination"))
+    write_requests(facility_mart(fact_by_request, regions, dims["facility_counts"], CARRIED),
+                   os.path.join(store, "facility"))
+
+
+def store_weekday(spark: SparkSession, store: str) -> None:
+    running = weekday_running_totals(read_fact(spark, store))
+    running.write.mode("overwrite").parquet(os.path.join(store, "weekday"))
 
 
 def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str,
-                     days: list | None = None) -> DataFrame:
-    """Load the feed's days (or just ``days``) into ``store/daily_cases``; failures to JSON lines."""
+                     days: list | None = None, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load the feed's requested days (or just ``days``) into the store; failures to JSON lines.
+
+    With ``dims`` the three marts are stored for the same requests.
+    """
     if days is not None:
         feed = feed.where(F.col("request_day").isin(days))
-    fact = daily_cases(feed)
-    write_days(fact, os.path.join(store, "daily_cases"))
+    fact = daily_cases_by_request(feed).checkpoint()
+    write_requests(fact, os.path.join(store, "daily_cases"))
+    if dims is not None:
+        store_marts(fact, dims, store)
     failures = ingest_failures(feed)
     (failures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("request_day").json(os.path.join(store, "feed_failures")))
     return read_fact(spark, store)
 
 
-def read_fact(spark: SparkSession, store: str) -> DataFrame:
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("region", T.StringType()), T.StructField("deaths", T.LongType()),
-        T.StructField("confirmed", T.LongType()), T.StructField("local_cases", T.LongType()),
-        T.StructField("case_rate", T.DoubleType()), T.StructField("day", T.DateType())])
-    return read_days(spark, os.path.join(store, "daily_cases"), schema).select(*FACT_COLUMNS)
+def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, data_dir, t) for t in ("region_stats", "dose_counts", "facility_counts")}
 
 
 def refresh_day(spark: SparkSession, data_dir: str, store: str, day) -> DataFrame:
-    """Load one day's feed and replace that day in the four regional targets.
+    """Load one requested day's feed and replace that request in the store's four targets.
 
-    The weekday running totals of every later stored day depend on this day, so
-    those days are rewritten as well; backfills in any order converge to the
-    full result.
+    Returns, per target, the rows it now holds for that day.
     """
     feed = read_table(spark, data_dir, "case_feed")
-    fact_all = load_daily_cases(spark, feed, store, days=[day])
-    fact_day = fact_all.where(F.col("day") == F.lit(day).cast("date"))
-    regions = read_table(spark, data_dir, "region_stats")
-    targets = {
-        "density": density_mart(fact_day, regions),
-        "vaccination": vaccination_mart(fact_day, regions, read_table(spark, data_dir, "dose_counts")),
-        "facility": facility_mart(fact_day, regions, read_table(spark, data_dir, "facility_counts")),
-    }
-    for name, df in targets.items():
-        write_days(df, os.path.join(store, name))
-    running = weekday_running_totals(fact_all).where(F.col("day") >= F.lit(day).cast("date"))
-    write_days(running, os.path.join(store, "weekday"))
-    counts = [("daily_cases", fact_day.count())]
-    for name in ("density", "vaccination", "facility", "weekday"):
-        stored = spark.read.parquet(os.path.join(store, name))
-        counts.append((name, stored.where(F.col("day") == F.lit(day).cast("date")).count()))
+    when = F.lit(str(day)).cast("date")
+    fact = load_daily_cases(spark, feed, store, days=[day], dims=_dims(spark, data_dir))
+    store_weekday(spark, store)
+    counts = [("daily_cases", fact.where(F.col("day") == when).count())]
+    for name in ("density", "vaccination", "facility"):
+        counts.append((name, read_mart(spark, store, name).where(F.col("day") == when).count()))
+    weekday = spark.read.parquet(os.path.join(store, "weekday"))
+    counts.append(("weekday", weekday.where(F.col("day") == when).count()))
     return spark.createDataFrame(counts, "name string, row_count bigint")
 
 
@@ -285,13 +322,6 @@ def daily_regional_refresh_job(spark: SparkSession, data_dir: str, day=None,
     feed = read_table(spark, data_dir, "case_feed")
     if store is None:
         store = run_dir(spark, "regional")
-        fact = load_daily_cases(spark, feed, store)
-        regions = read_table(spark, data_dir, "region_stats")
-        write_days(density_mart(fact, regions), os.path.join(store, "density"))
-        write_days(vaccination_mart(fact, regions, read_table(spark, data_dir, "dose_counts")),
-                   os.path.join(store, "vaccination"))
-        write_days(facility_mart(fact, regions, read_table(spark, data_dir, "facility_counts")),
-                   os.path.join(store, "facility"))
-        write_days(weekday_running_totals(fact), os.path.join(store, "weekday"))
+        load_daily_cases(spark, feed, store, dims=_dims(spark, data_dir))
     day = day if day is not None else latest_success_day(feed)
     return refresh_day(spark, data_dir, store, day)

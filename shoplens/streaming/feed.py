@@ -3,8 +3,8 @@
 Feed fetches arrive as files.  Every micro-batch keeps, per requested day,
 its latest successful fetch, and compares it with the fetch time already
 loaded for that day (a small state table, one row per day, stored with the
-fact).  Only newer fetches replace their day, with dynamic partition
-overwrite, so:
+fact).  Only newer fetches replace their request's rows (the store is
+partitioned by requested day, see ``plans.regional``), so:
 
 * a late retry or a second landing of a day replaces it instead of doubling;
 * a replayed micro-batch after a crash rewrites the same partitions;
@@ -29,7 +29,6 @@ from shoplens.sources.tables import SCHEMAS
 
 STATE = "feed_state"
 FACT = "daily_cases"
-MARTS = ("density", "vaccination", "facility")
 WEEKDAY = "weekday_totals"
 
 
@@ -58,22 +57,15 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, store: str,
     fresh = newer_fetches(batch, _read_or_none(spark, state_path)).checkpoint()
     if fresh.isEmpty():
         return
-    fact = regional.daily_cases(fresh)
-    regional.write_days(fact, os.path.join(store, FACT))
+    fact = regional.daily_cases_by_request(fresh).checkpoint()
+    regional.write_requests(fact, os.path.join(store, FACT))
+    if dims is not None:
+        regional.store_marts(fact, dims, store)
     (fresh.select("request_day", "fetched_at").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("request_day").parquet(state_path))
-    stored = regional.read_fact(spark, store)
-    if dims is not None:
-        days = fact.select("day").distinct()
-        touched = stored.join(F.broadcast(days), "day", "left_semi")
-        regions = dims["region_stats"]
-        regional.write_days(regional.density_mart(touched, regions), os.path.join(store, "density"))
-        regional.write_days(regional.vaccination_mart(touched, regions, dims["dose_counts"]),
-                            os.path.join(store, "vaccination"))
-        regional.write_days(regional.facility_mart(touched, regions, dims["facility_counts"]),
-                            os.path.join(store, "facility"))
     if weekday:
-        regional.weekday_totals(stored).write.mode("overwrite").parquet(os.path.join(store, WEEKDAY))
+        regional.weekday_totals(regional.read_fact(spark, store)).write.mode("overwrite").parquet(
+            os.path.join(store, WEEKDAY))
 
 
 def run_feed_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -98,12 +90,10 @@ def stored_fact(spark: SparkSession, store: str) -> DataFrame:
 
 def stored_marts(spark: SparkSession, store: str) -> DataFrame:
     """The three marts as one long table (mart, region, day, value, case_rate)."""
-    parts = []
-    for mart, col in (("density", "density"), ("vaccination", "third_dose_rate"), ("facility", "facility_rate")):
-        df = _read_or_none(spark, os.path.join(store, mart))
-        if df is not None:
-            parts.append(df.select(F.lit(mart).alias("mart"), "region", F.col("day").cast("date").alias("day"),
-                                   F.col(col).cast("long").alias("value"), "case_rate"))
+    value = {"density": "density", "vaccination": "third_dose_rate", "facility": "facility_rate"}
+    parts = [regional.read_mart(spark, store, mart)
+             .select(F.lit(mart).alias("mart"), "region", "day", F.col(col).cast("long").alias("value"), "case_rate")
+             for mart, col in value.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -145,3 +145,25 @@ def test_feed_stream_restart_equals_batch(spark, data_root, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     totals = feed.stored_weekday_totals(spark, store)
     assert sorted(totals.collect()) == sorted(regional.weekday_totals(batch).collect())
+
+
+def test_feed_stream_retry_carrying_another_day(spark, scratch):
+    # Made-up fetches: the late retry for 01-02 returns items of 01-05, and each fetch lands in its own batch.
+    def item(region, day, cases):
+        return (region, "0", "10", str(cases), "1.0", day)
+
+    fetches = [
+        (dt.date(2024, 1, 2), dt.datetime(2025, 1, 2, 9), "00", [item("r1", "2024-01-02", 5)]),
+        (dt.date(2024, 1, 5), dt.datetime(2025, 1, 5, 9), "00", [item("r1", "2024-01-05", 7)]),
+        (dt.date(2024, 1, 2), dt.datetime(2025, 1, 6, 9), "00", [item("r1", "2024-01-05", 9)]),
+        (dt.date(2024, 1, 3), dt.datetime(2025, 1, 7, 9), "99", None),
+    ]
+    df = spark.createDataFrame(fetches, SCHEMAS["case_feed"])
+    source, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    for i, row in enumerate(fetches):
+        spark.createDataFrame([row], SCHEMAS["case_feed"]).coalesce(1).write.parquet(f"{source}/f{i}")
+        feed.run_feed_stream(spark, source, store, ckpt, weekday=True, max_files=1)
+    batch = regional.daily_cases(df)
+    streamed = feed.stored_fact(spark, store)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    assert sorted(r.local_cases for r in batch.collect()) == [7, 9]
