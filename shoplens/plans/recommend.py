@@ -152,8 +152,9 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
     own categories and reviews, never with customers times catalog size.
     """
     cats = top_categories if top_categories is not None else recommend_categories(reviews, products, k)
-    cats = cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank"))
-    scored = product_scores(guest_mart)
+    # Both inputs feed several joins below; cut their lineage once instead of recomputing it per join.
+    cats = cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank")).checkpoint()
+    scored = product_scores(guest_mart).checkpoint()
     # Within one subcategory the final order is score desc, product_id asc.
     w = Window.partitionBy("category1", "category2").orderBy(F.col("score").desc(), F.col("product_id").asc())
     ranked = scored.withColumn("pos", F.row_number().over(w))

@@ -224,7 +224,9 @@ def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str,
     """
     if days is not None:
         feed = feed.where(F.col("request_day").isin(days))
-    fact = daily_cases_by_request(feed).checkpoint()
+    fact = daily_cases_by_request(feed)
+    if dims is not None:
+        fact = fact.checkpoint()
     write_requests(fact, os.path.join(store, "daily_cases"))
     if dims is not None:
         store_marts(fact, dims, store)
