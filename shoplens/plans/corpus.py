@@ -281,7 +281,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vocabulary and one table per split; return the prepared rows."""
     out_dir = out_dir or run_dir(spark, "corpus")
-    texts = _texts(spark, data_dir)
+    # Tokenized texts feed both the vocabulary fit and the encoding: tokenize once.
+    texts = _texts(spark, data_dir).checkpoint()
     vocab = build_vocabulary(texts)
     vocab.write.mode("overwrite").parquet(os.path.join(out_dir, "vocabulary"))
     vocab = spark.read.parquet(os.path.join(out_dir, "vocabulary"))

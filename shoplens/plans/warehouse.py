@@ -50,14 +50,16 @@ def product_stats(dim: DataFrame) -> DataFrame:
                       whole_number("review_count_text", "int").alias("review_count"))
 
 
-def review_fact(reviews: DataFrame, dim: DataFrame) -> DataFrame:
+def review_fact(reviews: DataFrame, dim: DataFrame, with_ids: bool = True) -> DataFrame:
     """Reviews of known top categories, one row per dimension row with the same URL.
 
     A review whose URL matches no dimension row stays, with null product id.
-    Repeated input rows stay repeated, each with its own ``review_id``.
+    Repeated input rows stay repeated, each with its own ``review_id``
+    (``with_ids=False`` leaves ids null for readers that never use them).
     """
     if "review_id" not in reviews.columns:
-        reviews = add_row_id(reviews, "review_id")
+        reviews = (add_row_id(reviews, "review_id") if with_ids
+                   else reviews.withColumn("review_id", F.lit(None).cast("long")))
     known = dim.select("category1").where(F.col("category1").isNotNull()).distinct()
     qualifying = reviews.join(bounded_broadcast(known), "category1", "left_semi")
     matched = dim.select(F.col("product_url").alias("_url"),

@@ -72,8 +72,9 @@ def word_trends(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 # Jobs over a folder of tables.
 
 def top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.plans.warehouse import _fact, review_text_mart
-    mart = review_text_mart(_fact(spark, data_dir)[0])
+    from shoplens.plans.warehouse import product_dim, review_fact, review_text_mart
+    dim = product_dim(read_table(spark, data_dir, "products"))
+    mart = review_text_mart(review_fact(read_table(spark, data_dir, "reviews"), dim, with_ids=False))
     return top_words(mart, read_table(spark, data_dir, "stopword_lists"))
 
 

@@ -83,11 +83,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 
     Steps that run Python on executors (Arrow UDFs, grouped pandas functions)
-    call this once per application; it zips the package and adds it with
-    ``SparkContext.addPyFile``.
+    call this once per application.  In local mode it zips the package and
+    adds it with ``SparkContext.addPyFile``; a cluster deployment installs the
+    package on its executors or passes it with ``--py-files``, so nothing is
+    staged in a machine-local folder there.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
