@@ -75,6 +75,7 @@ JOBS = {
     "approx_distinct_counts": quality.approx_distinct_counts_job,
     "null_profile": quality.null_profile_job,
     "validate_reviews": quality.validate_reviews_job,
+    "listing_vs_reviews": quality.listing_vs_reviews_job,
     "extract_categories": pages.extract_categories_job,
     "plan_listing_pages": pages.plan_listing_pages_job,
     "extract_products": pages.extract_products_job,

@@ -88,6 +88,33 @@ def validate_reviews(reviews: DataFrame, title_min: int = 2, title_max: int = 40
     return reviews.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
+def listing_vs_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per listed product: the card's rating and review count beside the collected reviews.
+
+    listed_rating is the mean of the distinct non-null card ratings of the
+    product, listed_count the largest parsed card count; observed_count and
+    observed_rating come from the product's distinct rated reviews.  coverage
+    is observed_count / listed_count (null without a listed count), and
+    rating_gap is observed_rating - listed_rating.
+    """
+    from shoplens.functions.text import whole_number
+    cards = (products.select("product_id", "product_rating",
+                             whole_number("review_count_text", "int").alias("_count"))
+                     .groupBy("product_id")
+                     .agg(F.max("_count").cast("long").alias("listed_count")))
+    ratings = (products.select("product_id", "product_rating").where(F.col("product_rating").isNotNull())
+                       .distinct().groupBy("product_id").agg(F.avg("product_rating").alias("listed_rating")))
+    seen = (reviews.where(F.col("rating").isNotNull()).distinct()
+                   .groupBy("product_id").agg(F.count("*").alias("observed_count"),
+                                              F.avg("rating").alias("observed_rating")))
+    out = (cards.join(ratings, "product_id", "left").join(seen, "product_id", "left")
+                .withColumn("observed_count", F.coalesce("observed_count", F.lit(0)).cast("long")))
+    return out.select("product_id", "listed_rating", "listed_count", "observed_count", "observed_rating",
+                      F.when(F.col("listed_count") > 0, F.col("observed_count") / F.col("listed_count"))
+                       .alias("coverage"),
+                      (F.col("observed_rating") - F.col("listed_rating")).alias("rating_gap"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
@@ -128,3 +155,7 @@ def validate_reviews_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Invalid reviews written by ``validate_reviews_job``, with their reasons."""
     return spark.read.parquet(os.path.join(out_dir, "checked", "valid=false"))
+
+
+def listing_vs_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_vs_reviews(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "reviews"))
