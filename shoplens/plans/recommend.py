@@ -155,9 +155,6 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
     # Both inputs feed several joins below; cut their lineage once instead of recomputing it per join.
     cats = cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank")).checkpoint()
     scored = product_scores(guest_mart).checkpoint()
-    # Within one subcategory the final order is score desc, product_id asc.
-    w = Window.partitionBy("category1", "category2").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    ranked = scored.withColumn("pos", F.row_number().over(w))
 
     membership = scored.select("product_id", "category1", "category2")
     multi = membership.groupBy("product_id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
@@ -179,11 +176,19 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
                        .select("user_id", "product_id").distinct())
     reviewed_per_cat = (reviewed.join(membership, "product_id")
                                 .groupBy("user_id", "category1", "category2").agg(F.count("*").alias("_d")))
-    heads = (cats.join(reviewed_per_cat, ["user_id", "category1", "category2"], "left")
+    needs = (cats.join(reviewed_per_cat, ["user_id", "category1", "category2"], "left")
                  .join(claimed_per_cat, ["user_id", "category1", "category2"], "left")
-                 .withColumn("_need", F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_e", F.lit(0)))
-                 .select("user_id", "category1", "category2", "cat_rank",
-                         F.explode(F.sequence(F.lit(1), F.col("_need").cast("int"))).alias("pos")))
+                 .withColumn("_need", (F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_e", F.lit(0))).cast("int"))
+                 .checkpoint())
+    heads = needs.select("user_id", "category1", "category2", "cat_rank",
+                         F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("pos"))
+    # No head reaches past the longest one, so each subcategory's ranking stops there: a
+    # literal row-number limit is applied per task before the shuffle, even for a subcategory
+    # holding a large share of the catalog.  Within one subcategory the final order is
+    # score desc, product_id asc.
+    longest = needs.agg(F.max("_need")).first()[0] or k
+    ranked = first_n(scored, ["category1", "category2"], [F.col("score").desc(), F.col("product_id").asc()],
+                     int(longest), rank_col="pos")
     cands = (heads.join(ranked, ["category1", "category2", "pos"], "inner")
                   .join(reviewed, ["user_id", "product_id"], "left_anti"))
     # A candidate listed in several of the customer's categories belongs to the best-ranked one.
