@@ -28,7 +28,7 @@ from shoplens.sources.tables import read_table
 SPLITS = ("train", "validation", "test")
 CORPUS_ORDER = ("product_id", "rating", "position", "content")
 # Largest stopword list inlined into expressions; longer lists go through a join.
-INLINE_STOPWORDS = 100_000
+INLINE_STOPWORDS = 20_000
 
 
 def rating_corpus(reviews: DataFrame) -> DataFrame:

@@ -69,8 +69,20 @@ def rated_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("rating").isNotNull()).distinct()
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """A 128-bit digest of every column of a row (nulls encoded as absent fields)."""
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+
+
 def rating_class_counts(reviews: DataFrame) -> DataFrame:
-    r = rated_reviews(reviews).select("product_id", "rating")
+    """Distinct rated reviews per product folded into good, soso and bad counts.
+
+    Repeated rows are recognised by a 128-bit digest of the whole row, so the
+    de-duplicating shuffle moves (product, rating, digest) instead of full
+    review texts.
+    """
+    rated = reviews.where(F.col("rating").isNotNull())
+    r = rated.select("product_id", "rating", row_fingerprint(rated).alias("_row")).distinct()
     return (r.groupBy("product_id")
              .agg(F.count_if(F.col("rating") == 5).alias("n_good"),
                   F.count_if(F.col("rating") == 4).alias("n_soso"),
