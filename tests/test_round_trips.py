@@ -167,3 +167,11 @@ def test_feed_stream_retry_carrying_another_day(spark, scratch):
     streamed = feed.stored_fact(spark, store)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert sorted(r.local_cases for r in batch.collect()) == [7, 9]
+
+
+def test_plan_listing_pages_cap(spark):
+    listing = '<div class="pager" data-last="5">1 / 5</div>'
+    df = spark.createDataFrame([_page(1, "https://shop.example/np/categories/7?page=1", listing)],
+                               SCHEMAS["shop_pages"])
+    assert pages.plan_listing_pages(df).count() == 5
+    assert sorted(r.page_no for r in pages.plan_listing_pages(df, max_pages=2).collect()) == [1, 2]
