@@ -31,6 +31,20 @@ from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 
 DIM_COLUMNS = ("product_id", "product_name", "product_url", "category1", "category2", "category_url")
+
+# The review fact's rows apart from their ids, stated in SQL over the raw tables (ids come from
+# file positions, which SQL over a view cannot see).
+REVIEW_FACT_ROWS_SQL = """
+WITH dim AS (
+    SELECT * FROM products
+    WHERE category1 IN (SELECT category1 FROM products WHERE category1 IS NOT NULL
+                        GROUP BY category1 HAVING count(*) >= 2)
+)
+SELECT r.reviewer_name, r.user_id, r.content, r.rating, r.product_name, r.category1, r.category2,
+       d.product_id
+FROM (SELECT * FROM reviews WHERE category1 IN (SELECT category1 FROM dim)) r
+LEFT JOIN dim d ON r.product_url = d.product_url
+"""
 FACT_COLUMNS = ("review_id", "reviewer_name", "user_id", "content", "rating", "product_name",
                 "category1", "category2", "product_id")
 
