@@ -47,3 +47,28 @@ def test_sample_store_resumes(spark, data_root, scratch):
                                     sampling.first_n_per_category(read_table(spark, data_dir, "products")))
     back = sampling.flatten_reviews(nested)
     assert back.exceptAll(full).count() == 0 and full.exceptAll(back).count() == 0
+
+
+def test_word_vectors_separate_rating_moods(spark, data_root):
+    import numpy as np
+
+    from shoplens.plans import corpus
+    data_dir = os.path.join(data_root, "sf0.01")
+    texts = corpus.prepared_texts(read_table(spark, data_dir, "reviews"),
+                                  read_table(spark, data_dir, "stopword_lists")).checkpoint()
+    vectors = {r.word: np.array(r.vector) for r in models.embed_reviews(texts).collect()}
+    assert all(len(v) == 128 and np.isfinite(v).all() for v in vectors.values())
+    fit = texts.where(F.col("split").isin("train", "validation"))
+    lean = (fit.select("label", F.explode("tokens").alias("w")).groupBy("w")
+               .agg(F.count("*").alias("n"), F.avg((F.col("label") == 2).cast("double")).alias("good"),
+                    F.avg((F.col("label") == 0).cast("double")).alias("bad"))
+               .where("n >= 20").collect())
+    good = [r.w for r in sorted(lean, key=lambda r: -r.good)[:15] if r.w in vectors]
+    bad = [r.w for r in sorted(lean, key=lambda r: -r.bad)[:15] if r.w in vectors]
+
+    def cos(a, b):
+        return float(vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b]))
+
+    within = np.mean([cos(a, b) for g in (good, bad) for i, a in enumerate(g) for b in g[i + 1:]])
+    across = np.mean([cos(a, b) for a in good for b in bad])
+    assert within > across
