@@ -199,7 +199,9 @@ def read_fact(spark: SparkSession, store: str) -> DataFrame:
 def read_mart(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A stored mart: one row per distinct fact row."""
     df = spark.read.parquet(os.path.join(store, name))
-    return df.dropDuplicates(list(FACT_COLUMNS)).select(*MART_COLUMNS[name])
+    # A fact row determines its mart row, so distinct over both is one row per distinct fact row.
+    both = list(dict.fromkeys(FACT_COLUMNS + MART_COLUMNS[name]))
+    return df.select(*both).distinct().select(*MART_COLUMNS[name])
 
 
 def store_marts(fact_by_request: DataFrame, dims: dict[str, DataFrame], store: str) -> None:

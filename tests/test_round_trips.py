@@ -175,3 +175,21 @@ def test_plan_listing_pages_cap(spark):
                                SCHEMAS["shop_pages"])
     assert pages.plan_listing_pages(df).count() == 5
     assert sorted(r.page_no for r in pages.plan_listing_pages(df, max_pages=2).collect()) == [1, 2]
+
+
+def test_refresh_days_in_any_order_is_idempotent(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    days = ["2022-03-03", "2022-03-01", "2022-03-02", "2022-03-01"]
+    for day in days:
+        regional.refresh_day(spark, data_dir, scratch, day)
+    feed_rows = read_table(spark, data_dir, "case_feed").where(F.col("request_day").isin(sorted(set(days))))
+    want = regional.daily_cases(feed_rows)
+    got = regional.read_fact(spark, scratch)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    regions = read_table(spark, data_dir, "region_stats")
+    dens = regional.read_mart(spark, scratch, "density").collect()
+    want_dens = regional.density_mart(want, regions).select(*dens[0].__fields__).collect()
+    assert sorted(dens) == sorted(want_dens)
+    weekday = spark.read.parquet(os.path.join(scratch, "weekday")).select("day", "mon", "tue", "wed", "thu", "fri",
+                                                                          "sat", "sun")
+    assert sorted(weekday.collect()) == sorted(regional.weekday_running_totals(want).collect())
