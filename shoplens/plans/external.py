@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import ship_package
 from shoplens.sources.tables import read_table
 
 
@@ -33,7 +32,6 @@ def tokenize_with(reviews: DataFrame, make_analyzer: Callable[[], Callable[[str]
             yield pd.DataFrame({"content": pdf["content"],
                                 "tokens": [list(analyze(t)) for t in pdf["content"]]})
 
-    ship_package(reviews.sparkSession)
     return texts.mapInPandas(run, "content string, tokens array<string>")
 
 
@@ -65,7 +63,6 @@ def score_with(reviews: DataFrame, make_model: Callable[[], Callable[[list[str]]
             yield pd.DataFrame({"product_id": pdf["product_id"], "position": pdf["position"],
                                 "scores": scores})
 
-    ship_package(reviews.sparkSession)
     return rows.mapInPandas(run, "product_id bigint, position int, scores array<double>")
 
 

@@ -74,27 +74,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (like ``--py-files``).
-
-    Steps that run Python on executors (Arrow UDFs, grouped pandas functions)
-    call this once per application.  In local mode it zips the package and
-    adds it with ``SparkContext.addPyFile``; a cluster deployment installs the
-    package on its executors or passes it with ``--py-files``, so nothing is
-    staged in a machine-local folder there.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
-        return
-    import shutil
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="shoplens-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "shoplens"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
