@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ratings import rating_label
 from shoplens.functions.text import col_, is_blank, keep_hangul, split_ws, strip_ws
-from shoplens.session import run_dir
+from shoplens.session import checkpointed, run_dir
 from shoplens.sources.tables import read_table
 
 SPLITS = ("train", "validation", "test")
@@ -282,7 +282,7 @@ def corpus_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the vocabulary and one table per split; return the prepared rows."""
     out_dir = out_dir or run_dir(spark, "corpus")
     # Tokenized texts feed both the vocabulary fit and the encoding: tokenize once.
-    texts = _texts(spark, data_dir).checkpoint()
+    texts = checkpointed(_texts(spark, data_dir))
     vocab = build_vocabulary(texts)
     vocab.write.mode("overwrite").parquet(os.path.join(out_dir, "vocabulary"))
     vocab = spark.read.parquet(os.path.join(out_dir, "vocabulary"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.ratings import star_display
 from shoplens.operators.dedupe import first_n, keep_first
 from shoplens.operators.joins import bounded_broadcast
+from shoplens.session import checkpointed
 from shoplens.sources.tables import read_table
 
 CATALOG_ORDER = ("crawled_at", "category_url", "listing_page", "card_pos", "product_id")
@@ -153,8 +154,8 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
     """
     cats = top_categories if top_categories is not None else recommend_categories(reviews, products, k)
     # Both inputs feed several joins below; cut their lineage once instead of recomputing it per join.
-    cats = cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank")).checkpoint()
-    scored = product_scores(guest_mart).checkpoint()
+    cats = checkpointed(cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank")))
+    scored = checkpointed(product_scores(guest_mart))
 
     membership = scored.select("product_id", "category1", "category2")
     multi = membership.groupBy("product_id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
@@ -176,10 +177,10 @@ def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: Data
                        .select("user_id", "product_id").distinct())
     reviewed_per_cat = (reviewed.join(membership, "product_id")
                                 .groupBy("user_id", "category1", "category2").agg(F.count("*").alias("_d")))
-    needs = (cats.join(reviewed_per_cat, ["user_id", "category1", "category2"], "left")
+    needs = checkpointed(
+        cats.join(reviewed_per_cat, ["user_id", "category1", "category2"], "left")
                  .join(claimed_per_cat, ["user_id", "category1", "category2"], "left")
-                 .withColumn("_need", (F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_e", F.lit(0))).cast("int"))
-                 .checkpoint())
+                 .withColumn("_need", (F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_e", F.lit(0))).cast("int")))
     heads = needs.select("user_id", "category1", "category2", "cat_rank",
                          F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("pos"))
     # No head reaches past the longest one, so each subcategory's ranking stops there: a

@@ -24,7 +24,7 @@ from shoplens.functions.numeric import ceil_ratio, feed_decimal, feed_integer, k
 from shoplens.operators.dedupe import keep_first
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.keys import id_collisions
-from shoplens.session import run_dir
+from shoplens.session import checkpointed, run_dir
 from shoplens.sources.tables import read_table
 
 # Feed rows that are not regions: the national total and the quarantine station.
@@ -228,7 +228,7 @@ def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str,
         feed = feed.where(F.col("request_day").isin(days))
     fact = daily_cases_by_request(feed)
     if dims is not None:
-        fact = fact.checkpoint()
+        fact = checkpointed(fact)
     write_requests(fact, os.path.join(store, "daily_cases"))
     if dims is not None:
         store_marts(fact, dims, store)

@@ -28,7 +28,7 @@ from shoplens.functions.ratings import rating_class, rating_label
 from shoplens.functions.text import drop_nbsp, is_blank, one_line, whole_number
 from shoplens.operators.dedupe import first_n, keep_first
 from shoplens.operators.joins import bounded_broadcast
-from shoplens.session import run_dir
+from shoplens.session import checkpointed, run_dir
 from shoplens.sources.tables import read_table
 
 LISTING_COLUMNS = ("product_id", "product_name", "product_url", "category1", "category2", "category_url")
@@ -71,7 +71,7 @@ def rated_reviews(reviews: DataFrame) -> DataFrame:
 
 def row_fingerprint(df: DataFrame) -> F.Column:
     """A 128-bit digest of every column of a row (nulls encoded as absent fields)."""
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
 
 
 def rating_class_counts(reviews: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def collect_samples(spark: SparkSession, data_dir: str, store: str, batch_produc
         plan = plan.join(done.select("product_id"), "product_id", "left_anti")
     if batch_products is not None:
         plan = plan.orderBy("product_id").limit(batch_products)
-    plan = plan.checkpoint()
+    plan = checkpointed(plan)
     key = plan.agg(F.min("product_id")).first()[0]
     nested = nest_reviews(balanced_sample(reviews, plan)).withColumn("batch", F.lit(key).cast("long"))
     if key is not None:

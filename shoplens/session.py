@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,6 +70,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` cut from its lineage, in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, under the checkpoint folder."""
     base = checkpoint_dir(spark)

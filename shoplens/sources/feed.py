@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.dates import day_range
+from shoplens.session import checkpointed
 from shoplens.sources.tables import ITEM
 
 ENVELOPE = T.StructType([T.StructField("items", T.ArrayType(ITEM))])
@@ -49,7 +50,7 @@ def ingest_feed(spark: SparkSession, as_of: str, start: int, end: int,
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"day": pdf["day"], "payload": payloads, "error": errors})
 
-    results = days.mapInPandas(run, FETCH_RESULT).checkpoint()
+    results = checkpointed(days.mapInPandas(run, FETCH_RESULT))
     (results.where(F.col("error").isNull()).select("payload", "day")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day").text(os.path.join(out_dir, "payloads")))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.dedupe import keep_first
 from shoplens.plans import regional
+from shoplens.session import checkpointed
 from shoplens.sources.tables import SCHEMAS
 
 STATE = "feed_state"
@@ -54,10 +55,10 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, store: str,
                      dims: dict[str, DataFrame] | None = None, weekday: bool = False) -> None:
     """Load one micro-batch of fetches into the store (fact, optional marts and weekday totals)."""
     state_path = os.path.join(store, STATE)
-    fresh = newer_fetches(batch, _read_or_none(spark, state_path)).checkpoint()
+    fresh = checkpointed(newer_fetches(batch, _read_or_none(spark, state_path)))
     if fresh.isEmpty():
         return
-    fact = regional.daily_cases_by_request(fresh).checkpoint()
+    fact = checkpointed(regional.daily_cases_by_request(fresh))
     regional.write_requests(fact, os.path.join(store, FACT))
     if dims is not None:
         regional.store_marts(fact, dims, store)
