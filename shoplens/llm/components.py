@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import written
 
 
-def _state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+# Edges of one output file; few files keep rounds on small graphs short.
+FILE_EDGES = 200_000
+LEAST_FILES = 8
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Is every node either a centre or linked to one centre alone?"""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.agg(F.coalesce(F.max(F.col("up") + F.col("down")), F.lit(0))).first()[0] <= 1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,17 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                     "edges")
-    state = _state(edges)
-    while state[0]:
+    files = max(LEAST_FILES, edges.count() // FILE_EDGES)
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         larger = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                      .where("a != b").distinct())
+                      .where("a != b"))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
-        edges = written(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct(), "edges")
-        before, state = state, _state(edges)
-        if before == state:
-            break
+        edges = written(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct().coalesce(files), "edges")
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -154,15 +154,25 @@ def _likely(retained: int, needed: np.ndarray):
         for row, values in enumerate(sketches):
             table[row, :len(values)] = values
         column = np.arange(retained)
+        held = column < sizes[:, None]
+        values, value = np.unique(table, return_inverse=True)
+        value = value.reshape(table.shape)
+        place = np.full(len(values), -1)
 
         def linked(row: int) -> np.ndarray:
-            own = sketches[row]
-            place = np.minimum(np.searchsorted(own, table), len(own) - 1)
-            shared = (own[place] == table) & (column < sizes[:, None])
+            own = value[row, :sizes[row]]
+            place[own] = column[:len(own)]
+            at = place[value]
+            place[own] = -1
+            shared = held & (at >= 0)
+            both, found = shared.sum(axis=1), np.zeros(len(sizes), dtype=bool)
+            near = np.flatnonzero(both >= needed[np.minimum(retained, np.maximum(sizes, len(own)))])
             # A shared value's rank in the union; only the smallest ``retained`` make up its sketch.
-            rank = place + column - (np.cumsum(shared, axis=1) - shared)
-            union = np.minimum(retained, len(own) + sizes - shared.sum(axis=1))
-            return (shared & (rank < retained)).sum(axis=1) >= needed[union]
+            shared, at = shared[near], at[near]
+            rank = at + column - (np.cumsum(shared, axis=1) - shared)
+            union = np.minimum(retained, len(own) + sizes[near] - both[near])
+            found[near] = (shared & (rank < retained)).sum(axis=1) >= needed[union]
+            return found
 
         return _edges(group["doc_id"].to_numpy(), join_in_group(len(sketches), linked))
 
@@ -229,7 +239,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
 
     clusters = connected_components(likely).withColumnRenamed("node", "doc_id")
     sizes = clusters.groupBy("component").agg(F.count("*").alias("docs"))
-    clustered = _in_blocks(clusters.join(sizes, "component"), "component", "docs").join(docs, "doc_id")
+    clustered = _in_blocks(clusters.join(sizes, "component"), "component", "docs").join(docs.hint("merge"), "doc_id")
     keys = ["component", "i", "j"]
     links = (clustered.repartition(tasks, *keys).sortWithinPartitions(*keys)
                       .mapInPandas(_by_group(_verified(size, percent), keys), "a long, b long"))
