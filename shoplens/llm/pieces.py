@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from shoplens.sources.tables import read_table
 SPACE = 0x20
 CERTAIN = 1 << 32
 # Texts of about so many bytes share the lattices of their words.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 def read_pieces(model_file: str) -> tuple[list[bytes], np.ndarray, list[int]]:
@@ -231,7 +232,10 @@ def decode_pieces(encoded: DataFrame, model_file: str, name: str = "decoded") ->
         spelled = model.value
         for batch in batches:
             column = batch.column("pieces")
-            texts = [b"".join([spelled[i] for i in (row.as_py() or ())])[1:].decode(errors="replace") for row in column]
+            ids = column.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+            texts = [b"".join(map(spelled.__getitem__, ids[a:b].tolist()))[1:].decode(errors="replace")
+                     for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
 
     return encoded.mapInArrow(decode, ", ".join([*_arrow_schema(encoded, set()), f"`{name}` string"]))

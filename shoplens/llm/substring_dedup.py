@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, cells: int = CELLS, dige
     found = docs.select("doc_id", "text").mapInPandas(_emit_windows(size, sketch), "h1 long, h2 int, doc_id long, place int")
     owners = (found.groupBy("h1", "h2").agg(F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"))
                    .groupBy("doc_id").agg(F.collect_list("place").alias("owned")))
-    joined = docs.join(owners, "doc_id", "left")
+    joined = docs.hint("merge").join(owners, "doc_id", "left")
     kept = [f"`{c}` {t}" for c, t in docs.dtypes if c != "text"]
     schema = ", ".join([*kept, "n_words long", "n_removed long", "kept_sha256 string" if digest else "text string"])
     return joined.mapInPandas(_remove(size, sketch, digest), schema)
