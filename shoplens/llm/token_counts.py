@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.tables import written
 from shoplens.sources.tables import read_table
 
 # How the vocabulary's texts were split before merging.
@@ -87,4 +88,6 @@ def token_lengths_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encoded lengths of all documents with running totals for every context limit."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, data_dir, "documents")
-    return context_limits(length_histogram(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    # Stored, as the sums below read the histogram twice and the texts should be encoded once.
+    histogram = written(length_histogram(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")), "token-lengths")
+    return context_limits(histogram)
