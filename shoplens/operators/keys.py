@@ -13,26 +13,47 @@ different keys into an error instead of a silently merged row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import bounded_broadcast
+from shoplens.session import stored
 
 ROW_INDEX_BITS = 40
 
 
 def add_row_id(scan: DataFrame, name: str = "row_id") -> DataFrame:
     """Add a stable 64-bit id to every row of a Parquet file scan."""
+    # The scan lists its files URL-encoded and with an empty host; its rows name them without.
+    paths = sorted(re.sub("^([^:/]+):///", r"\1:/", unquote(path)) for path in scan.inputFiles())
+    files = scan.sparkSession.createDataFrame(list(enumerate(paths)), "_file_no bigint, _file string")
     tagged = scan.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.row_index").alias("_row_index"))
-    files = (tagged.select("_file").distinct()
-                   .withColumn("_file_no", F.row_number().over(Window.orderBy("_file")) - 1))
-    numbered = tagged.join(bounded_broadcast(files), "_file")
-    return (numbered.withColumn(name, F.shiftleft(F.col("_file_no").cast("long"), ROW_INDEX_BITS)
-                                + F.col("_row_index"))
-                    .drop("_file", "_file_no", "_row_index"))
+    known_file = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("file not in the scan: "), "_file")).cast("long"))
+    # One short row a file: the driver holds the same list to plan the scan, so it fits every task.
+    return (tagged.join(F.broadcast(files), "_file", "left")
+                  .withColumn(name, F.shiftleft(known_file, ROW_INDEX_BITS) + F.col("_row_index"))
+                  .drop("_file", "_file_no", "_row_index"))
+
+
+def number_in_order(df: DataFrame, order: Sequence, name: str) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order``, with no task holding more than its range of rows.
+
+    The rows are sorted by range and stored with their place inside their task's range; the sizes
+    of the ranges before it (one number a task) then turn that place into the row's number.
+    """
+    in_task = 33  # monotonically_increasing_id keeps the place inside the task in its low bits
+    rows = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    rows = rows.withColumn("_task", F.shiftright("_at", in_task))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_task").agg(F.count("*").alias("_n"))
+                   .select("_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.col("_at").bitwiseAND(F.lit((1 << in_task) - 1))
+    return (rows.join(F.broadcast(offsets), "_task")
+                .withColumn(name, F.col("_before") + place + 1).drop("_at", "_task", "_before"))
 
 
 def surrogate_key(*cols) -> F.Column:

@@ -9,8 +9,8 @@ texts, encode, drop empty training sequences, and pad.
 Everything runs as DataFrame operations.  Token arrays are filtered with
 higher-order functions; the stopword set is a bounded list turned into an
 ``IN`` set (a hash set inside generated code), with a join-based path when a
-list is too large to inline.  Vocabulary ranking is a window over the
-vocabulary only (one row per distinct frequent word).
+list is too large to inline.  Texts are numbered and stored once; token rows
+carry that number, never the text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ratings import rating_label
 from shoplens.functions.text import col_, is_blank, keep_hangul, split_ws, strip_ws
-from shoplens.session import checkpointed, run_dir
+from shoplens.operators.joins import bounded_broadcast
+from shoplens.operators.keys import number_in_order
+from shoplens.session import run_dir, stored
 from shoplens.sources.tables import read_table
 
 SPLITS = ("train", "validation", "test")
@@ -122,30 +124,29 @@ def remove_stopwords(df: DataFrame, stopwords: DataFrame, min_len: int = 2,
 
 
 def prepared_texts(reviews: DataFrame, stopword_lists: DataFrame, seed: int = 42) -> DataFrame:
-    """Distinct corpus texts: split, label of the first corpus row, order key, tokens."""
-    corpus = rating_corpus(reviews)
-    texts = first_rows(corpus).withColumn("split", split_name(split_bucket("content", seed)))
-    texts = texts.withColumn("tokens", tokenize(F.col("content")))
-    return remove_stopwords(texts, stopword_table(stopword_lists))
+    """Distinct corpus texts, stored once: number, split, label of the first corpus row, tokens.
 
-
-def token_occurrences(texts: DataFrame) -> DataFrame:
-    """(token, text_key, pos) for every token of the train and validation texts."""
-    fit = texts.where(F.col("split").isin("train", "validation"))
-    return fit.select("text_key", F.posexplode("tokens").alias("pos", "word"))
+    ``text_no`` rises in corpus order, so token rows carry this number in place of the text.
+    """
+    texts = (first_rows(rating_corpus(reviews)).orderBy("text_key")
+             .select(F.monotonically_increasing_id().alias("text_no"), "content", "label",
+                     split_name(split_bucket("content", seed)).alias("split"),
+                     tokenize(F.col("content")).alias("tokens")))
+    return stored(remove_stopwords(texts, stopword_table(stopword_lists), key="text_no"), "texts")
 
 
 def token_frequencies(texts: DataFrame) -> DataFrame:
-    occ = token_occurrences(texts)
-    return occ.groupBy("word").agg(F.count("*").alias("freq"),
-                                   F.min(F.struct("text_key", "pos")).alias("first"))
+    """Per word of the train and validation texts: its count and first place (text, position)."""
+    fit = texts.where(F.col("split").isin("train", "validation"))
+    occ = fit.select("text_no", F.posexplode("tokens").alias("pos", "word"))
+    return occ.groupBy("word").agg(F.count("*").alias("freq"), F.min(F.struct("text_no", "pos")).alias("first"))
 
 
 def build_vocabulary(texts: DataFrame, min_count: int = 3) -> DataFrame:
     """Words with ``freq >= min_count`` numbered from 1 by falling frequency, then first appearance."""
     freq = token_frequencies(texts).where(F.col("freq") >= min_count)
-    w = Window.orderBy(F.col("freq").desc(), F.col("first").asc())
-    return freq.select("word", "freq", F.row_number().over(w).cast("int").alias("word_id"))
+    numbered = number_in_order(freq, [F.col("freq").desc(), F.col("first").asc()], "word_id")
+    return numbered.select("word", "freq", F.col("word_id").cast("int").alias("word_id"))
 
 
 def rare_word_stats(texts: DataFrame, threshold: int = 3) -> DataFrame:
@@ -164,27 +165,26 @@ def rare_word_stats(texts: DataFrame, threshold: int = 3) -> DataFrame:
 
 
 def map_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", out_col: str = "ids",
-               key: str = "content", unknown: int | None = None, offset: int = 0) -> DataFrame:
-    """Tokens → vocabulary ids in token order, one row per input row (``key`` unique).
-
-    Unknown tokens vanish (``unknown=None``) or become ``unknown``.  Token
-    occurrences are exploded with their positions (texts without tokens keep
-    one empty row), joined to the vocabulary (broadcast when small enough) and
-    gathered back per text in position order, carrying the text's other
-    columns through the same aggregate: one shuffle in all.
+               unknown: int | None = None, offset: int = 0) -> DataFrame:
+    """Tokens → vocabulary ids in token order, one row per input row.
+
+    Unknown tokens vanish (``unknown=None``) or become ``unknown``.  Only the
+    text's number, the position and the word are exploded and shuffled; the
+    text itself and its other columns meet the finished ids in one join.
+    Rows without a ``text_no`` are stored with one first.
     """
-    from shoplens.operators.joins import bounded_broadcast
-    others = [c for c in df.columns if c not in (key, tokens_col)]
-    occ = df.select(key, *others, F.posexplode_outer(tokens_col).alias("_pos", "word"))
-    v = bounded_broadcast(vocab.select("word", (F.col("word_id") + offset).cast("int").alias("_id")),
-                          2_000_000)
-    joined = occ.join(v, "word", "left")
-    if unknown is not None:
-        joined = joined.withColumn("_id", F.when(F.col("word").isNotNull(),
-                                                 F.coalesce(F.col("_id"), F.lit(unknown))))
-    pairs = F.filter(F.sort_array(F.collect_list(F.struct("_pos", "_id"))), lambda x: x["_id"].isNotNull())
-    gathered = joined.groupBy(key).agg(*[F.first(c).alias(c) for c in others], pairs.alias("_pairs"))
-    return gathered.select(key, *others, F.transform("_pairs", lambda x: x["_id"]).alias(out_col))
+    if "text_no" not in df.columns:
+        df = stored(df.withColumn("text_no", F.monotonically_increasing_id()), "tokens")
+    occ = df.select("text_no", F.posexplode(tokens_col).alias("_pos", "word"))
+    v = bounded_broadcast(vocab.select("word", (F.col("word_id") + offset).cast("int").alias("_id")), 2_000_000)
+    if unknown is None:
+        found = occ.join(v, "word")
+    else:
+        found = occ.join(v, "word", "left").withColumn("_id", F.coalesce("_id", F.lit(unknown)))
+    in_order = F.sort_array(F.collect_list(F.struct("_pos", "_id")))
+    ids = found.groupBy("text_no").agg(F.transform(in_order, lambda x: x["_id"]).alias(out_col))
+    return (df.drop(tokens_col).join(ids, "text_no", "left")
+              .withColumn(out_col, F.coalesce(out_col, F.array().cast("array<int>"))).drop("text_no"))
 
 
 def encode_tokens(texts: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -281,8 +281,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vocabulary and one table per split; return the prepared rows."""
     out_dir = out_dir or run_dir(spark, "corpus")
-    # Tokenized texts feed both the vocabulary fit and the encoding: tokenize once.
-    texts = checkpointed(_texts(spark, data_dir))
+    texts = _texts(spark, data_dir)
     vocab = build_vocabulary(texts)
     vocab.write.mode("overwrite").parquet(os.path.join(out_dir, "vocabulary"))
     vocab = spark.read.parquet(os.path.join(out_dir, "vocabulary"))

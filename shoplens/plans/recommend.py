@@ -239,15 +239,15 @@ def customer_review_history_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rank_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.plans.warehouse import guest_mart, product_dim, product_stats
+    from shoplens.plans.warehouse import guest_mart, product_dim
     products = read_table(spark, data_dir, "products")
     dim = product_dim(products)
-    return rank_products(guest_mart(product_stats(dim), dim))
+    return rank_products(guest_mart(dim))
 
 
 def recommend_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.plans.warehouse import guest_mart, product_dim, product_stats
+    from shoplens.plans.warehouse import guest_mart, product_dim
     products = read_table(spark, data_dir, "products")
     reviews = read_table(spark, data_dir, "reviews")
     dim = product_dim(products)
-    return recommend_products(reviews, products, guest_mart(product_stats(dim), dim))
+    return recommend_products(reviews, products, guest_mart(dim))

@@ -3,9 +3,8 @@
 The feed lands one envelope per fetch (``case_feed``).  The daily fact takes,
 per requested day, the latest successful fetch, flattens its items, drops the
 national total and the quarantine rows, types the numbers and collapses
-identical rows.  The fact and every mart are stored partitioned by ``day`` and
-written with dynamic partition overwrite, so loading a day twice, or loading
-days in any order, replaces that day instead of doubling it.
+identical rows.  Loading a day into the store twice, or days in any order,
+replaces that day instead of doubling it.
 
 Small dimension tables (region statistics, facility counts) are broadcast
 after a row-count check; the dose pivot names its dose values up front, so it
@@ -15,7 +14,9 @@ needs no extra pass to discover them.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def successful(feed: DataFrame) -> DataFrame:
     return feed.where((F.col("result_code") == "00") & F.col("items").isNotNull())
 
 
+def latest_fetches(feed: DataFrame) -> DataFrame:
+    """The latest successful fetch of every requested day."""
+    return keep_first(successful(feed), ["request_day"], [F.col("fetched_at").desc()])
+
+
 def flatten_feed(feed: DataFrame) -> DataFrame:
     """One raw row per item of every successful fetch; repeats and totals kept."""
     return (successful(feed)
@@ -51,8 +57,7 @@ def daily_cases_by_request(feed: DataFrame, exclude=NON_REGIONS) -> DataFrame:
     A fetch may carry items of another day than the one requested, so stores
     replace rows by ``request_day``: the unit a rerun or a late retry replaces.
     """
-    latest = keep_first(successful(feed), ["request_day"], [F.col("fetched_at").desc()])
-    items = latest.select("request_day", F.inline("items"))
+    items = latest_fetches(feed).select("request_day", F.inline("items"))
     regions = items.where(~F.coalesce(F.col("gubun").isin(list(exclude)), F.lit(False)))
     return (regions.select(
                 F.col("gubun").alias("region"),
@@ -167,71 +172,120 @@ def latest_snapshot(fact: DataFrame, day_col: str = "day") -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The regional store: fact and marts kept by requested day.
+# The regional store.
 #
-# Every stored row carries the ``request_day`` whose fetch produced it, and
-# tables are partitioned by it with dynamic partition overwrite: loading a day
-# again, a late retry, or a backfill in any order replaces exactly the rows of
-# that request.  Mart rows also carry the fact columns they come from, so
-# readers collapse identical fact rows across requests exactly as the batch
-# fact does.  Weekday running totals depend on every day and are rewritten
-# whole (one row per calendar day).
-
+# A fetch may carry items of another day than the one requested, so a load
+# replaces rows by request.  Every stored row carries the time of its load, and
+# ``loads`` records the loads of each request; readers take only rows of a
+# request's last load.  So a later fetch also removes days that it no longer
+# holds.  The fact is partitioned by day; marts are appended, sorted by day, in
+# few files.  Mart rows carry the fact columns they come from, so readers
+# collapse identical fact rows across requests exactly as the batch fact does.
+
+STORED_FACT = ("region string, deaths bigint, confirmed bigint, local_cases bigint, case_rate double, "
+               "loaded_at timestamp, day date, request_day date")
 MART_COLUMNS = {
     "density": ("region", "density", "case_rate", "day", "id"),
     "vaccination": ("region", "day", "third_dose_rate", "case_rate", "id"),
     "facility": ("region", "facility_rate", "case_rate", "day", "id"),
 }
-CARRIED = ("deaths", "confirmed", "local_cases", "request_day")
+CARRIED = ("deaths", "confirmed", "local_cases", "request_day", "loaded_at")
+
+
+def write_days(df: DataFrame, path: str) -> None:
+    """Replace, day by day, the rows of the requests present in ``df``; everything else stays."""
+    (df.repartition("day", "request_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("day", "request_day").parquet(path))
+
+
+def loaded_fetches(spark: SparkSession, store: str) -> DataFrame:
+    """Per requested day, the times of its newest fetch and of its last load (one row a day)."""
+    path = os.path.join(store, "loads")
+    schema = "request_day date, fetched_at timestamp, loaded_at timestamp"
+    try:
+        loads = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        loads = spark.createDataFrame([], schema)  # a new store
+    return loads.groupBy("request_day").agg(F.max("fetched_at").alias("fetched_at"), F.max("loaded_at").alias("loaded_at"))
 
 
-def write_requests(df: DataFrame, path: str) -> None:
-    """Replace the ``request_day`` partitions present in ``df``; other requests stay."""
-    (df.repartition("request_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("request_day").parquet(path))
+def _current(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """Stored rows that come from their request's last load."""
+    last = loaded_fetches(spark, store).select(F.col("request_day").alias("_request"), F.col("loaded_at").alias("_at"))
+    return rows.join(F.broadcast(last), rows["request_day"].eqNullSafe(F.col("_request"))
+                     & (rows["loaded_at"] == F.col("_at")), "left_semi")
 
 
 def read_fact(spark: SparkSession, store: str) -> DataFrame:
     """The stored daily fact, identical rows of different requests collapsed."""
-    return spark.read.parquet(os.path.join(store, "daily_cases")).select(*FACT_COLUMNS).distinct()
+    rows = spark.read.schema(STORED_FACT).parquet(os.path.join(store, "daily_cases"))
+    return _current(spark, store, rows).select(*FACT_COLUMNS).distinct()
 
 
 def read_mart(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A stored mart: one row per distinct fact row."""
-    df = spark.read.parquet(os.path.join(store, name))
+    value = next(c for c in MART_COLUMNS[name] if c not in (*FACT_COLUMNS, "id"))
+    rows = spark.read.schema(f"{value} bigint, id bigint, {STORED_FACT}").parquet(os.path.join(store, name))
     # A fact row determines its mart row, so distinct over both is one row per distinct fact row.
     both = list(dict.fromkeys(FACT_COLUMNS + MART_COLUMNS[name]))
-    return df.select(*both).distinct().select(*MART_COLUMNS[name])
+    return _current(spark, store, rows).select(*both).distinct().select(*MART_COLUMNS[name])
 
 
-def store_marts(fact_by_request: DataFrame, dims: dict[str, DataFrame], store: str) -> None:
+def _mart(name: str, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     regions = dims["region_stats"]
-    write_requests(density_mart(fact_by_request, regions, CARRIED), os.path.join(store, "density"))
-    write_requests(vaccination_mart(fact_by_request, regions, dims["dose_counts"], CARRIED),
-                   os.path.join(store, "vaccination"))
-    write_requests(facility_mart(fact_by_request, regions, dims["facility_counts"], CARRIED),
-                   os.path.join(store, "facility"))
+    if name == "density":
+        return density_mart(fact, regions, CARRIED)
+    if name == "vaccination":
+        return vaccination_mart(fact, regions, dims["dose_counts"], CARRIED)
+    return facility_mart(fact, regions, dims["facility_counts"], CARRIED)
 
 
-def store_weekday(spark: SparkSession, store: str) -> None:
-    running = weekday_running_totals(read_fact(spark, store))
-    running.write.mode("overwrite").parquet(os.path.join(store, "weekday"))
+def store_weekday(fact: DataFrame, store: str) -> DataFrame:
+    """Rewrite the running totals (one row per day: a late day changes all later ones)."""
+    path = os.path.join(store, "weekday")
+    weekday_running_totals(fact).write.mode("overwrite").parquet(path)
+    return fact.sparkSession.read.parquet(path)
 
 
-def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str,
-                     days: list | None = None, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+def load_fetches(spark: SparkSession, feed: DataFrame, store: str, dims: dict[str, DataFrame] | None = None,
+                 tables=("daily_cases", *MART_COLUMNS)) -> None:
+    """Load fetches at least as new as those in the store: the fact and, with ``dims``, the marts.
+
+    A store that holds only some of the ``tables`` is always loaded with the same ones.  The
+    fetches are recorded last, so a load that stops half-way is simply repeated.
+    """
+    loaded = loaded_fetches(spark, store).select("request_day", F.col("fetched_at").alias("_seen"))
+    latest = latest_fetches(feed)
+    fresh = checkpointed(latest.join(F.broadcast(loaded), "request_day", "left")
+                               .where(F.col("_seen").isNull() | (F.col("fetched_at") >= F.col("_seen")))
+                               .select(*feed.columns))
+    now = F.lit(datetime.now(timezone.utc)).alias("loaded_at")
+    fact = daily_cases_by_request(fresh).select("*", now)
+    if dims is None:
+        tables = ("daily_cases",)
+    elif len(tables) > 1:
+        fact = checkpointed(fact)
+    for name in tables:
+        path = os.path.join(store, name)
+        if name == "daily_cases":
+            write_days(fact, path)
+        else:
+            _mart(name, fact, dims).sortWithinPartitions("day").write.mode("append").parquet(path)
+    (fresh.select("request_day", "fetched_at", now).coalesce(1)
+          .write.mode("append").parquet(os.path.join(store, "loads")))
+
+
+def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str, days: list | None = None,
+                     dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load the feed's requested days (or just ``days``) into the store; failures to JSON lines.
 
     With ``dims`` the three marts are stored for the same requests.
     """
     if days is not None:
         feed = feed.where(F.col("request_day").isin(days))
-    fact = daily_cases_by_request(feed)
-    if dims is not None:
-        fact = checkpointed(fact)
-    write_requests(fact, os.path.join(store, "daily_cases"))
-    if dims is not None:
-        store_marts(fact, dims, store)
+    load_fetches(spark, feed, store, dims)
     failures = ingest_failures(feed)
     (failures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("request_day").json(os.path.join(store, "feed_failures")))
@@ -250,11 +304,10 @@ def refresh_day(spark: SparkSession, data_dir: str, store: str, day) -> DataFram
     feed = read_table(spark, data_dir, "case_feed")
     when = F.lit(str(day)).cast("date")
     fact = load_daily_cases(spark, feed, store, days=[day], dims=_dims(spark, data_dir))
-    store_weekday(spark, store)
+    weekday = store_weekday(fact, store)
     counts = [("daily_cases", fact.where(F.col("day") == when).count())]
     for name in ("density", "vaccination", "facility"):
         counts.append((name, read_mart(spark, store, name).where(F.col("day") == when).count()))
-    weekday = spark.read.parquet(os.path.join(store, "weekday"))
     counts.append(("weekday", weekday.where(F.col("day") == when).count()))
     return spark.createDataFrame(counts, "name string, row_count bigint")
 
@@ -290,30 +343,35 @@ def add_surrogate_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogate_keys(_fact(spark, data_dir))
 
 
-def density_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return density_mart(_fact(spark, data_dir), read_table(spark, data_dir, "region_stats"))
+def _mart_job(spark: SparkSession, data_dir: str, name: str, store: str | None) -> DataFrame:
+    """Load the feed into a store of one mart, replacing the days it brings; the stored mart."""
+    store = store or run_dir(spark, name)
+    load_fetches(spark, read_table(spark, data_dir, "case_feed"), store, _dims(spark, data_dir), (name,))
+    return read_mart(spark, store, name)
+
+
+def density_mart_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _mart_job(spark, data_dir, "density", store)
 
 
 def pivot_doses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_doses(read_table(spark, data_dir, "dose_counts"))
 
 
-def vaccination_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vaccination_mart(_fact(spark, data_dir), read_table(spark, data_dir, "region_stats"),
-                            read_table(spark, data_dir, "dose_counts"))
+def vaccination_mart_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _mart_job(spark, data_dir, "vaccination", store)
 
 
-def facility_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facility_mart(_fact(spark, data_dir), read_table(spark, data_dir, "region_stats"),
-                         read_table(spark, data_dir, "facility_counts"))
+def facility_mart_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _mart_job(spark, data_dir, "facility", store)
 
 
 def weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_totals(_fact(spark, data_dir))
 
 
-def weekday_running_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekday_running_totals(_fact(spark, data_dir))
+def weekday_running_totals_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return store_weekday(_fact(spark, data_dir), store or run_dir(spark, "weekday"))
 
 
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ Steps
 
 Scale notes: a product may hold a large share of all reviews.  The sample
 never needs more than ``page(cap)`` rows of one star (45 with the default cap),
-so reviews are ranked per (product, star) with a ``row_number() <= limit``
+so reviews are ranked per (product, star) with a ``dense_rank() <= limit``
 window, which Spark evaluates with a partial per-task limit before the shuffle;
 star sizes come from a partial+final count.  Everything after that works on at
 most a few hundred rows per product.
@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ratings import rating_class, rating_label
@@ -64,11 +64,6 @@ def first_n_per_category(products: DataFrame, n: int = 15, min_reviews: int = 45
                       "product_url", "product_name", "category1", "category2")
 
 
-def rated_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with a rating; identical repeated rows count once."""
-    return reviews.where(F.col("rating").isNotNull()).distinct()
-
-
 def row_fingerprint(df: DataFrame) -> F.Column:
     """A 128-bit digest of every column of a row (nulls encoded as absent fields)."""
     return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
@@ -81,12 +76,24 @@ def rating_class_counts(reviews: DataFrame) -> DataFrame:
     de-duplicating shuffle moves (product, rating, digest) instead of full
     review texts.
     """
+    return _class_counts(star_counts(reviews))
+
+
+def star_counts(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews per product and star."""
     rated = reviews.where(F.col("rating").isNotNull())
     r = rated.select("product_id", "rating", row_fingerprint(rated).alias("_row")).distinct()
-    return (r.groupBy("product_id")
-             .agg(F.count_if(F.col("rating") == 5).alias("n_good"),
-                  F.count_if(F.col("rating") == 4).alias("n_soso"),
-                  F.count_if(F.col("rating").between(1, 3)).alias("n_bad")))
+    return r.groupBy("product_id", "rating").agg(F.count("*").alias("n_star"))
+
+
+def _class_counts(stars: DataFrame) -> DataFrame:
+    def total(in_class):
+        return F.sum(F.when(in_class, F.col("n_star")).otherwise(0))
+
+    return (stars.groupBy("product_id")
+                 .agg(total(F.col("rating") == 5).alias("n_good"),
+                      total(F.col("rating") == 4).alias("n_soso"),
+                      total(F.col("rating").between(1, 3)).alias("n_bad")))
 
 
 def minority_class(counts: DataFrame, cap: int = 42) -> DataFrame:
@@ -120,15 +127,15 @@ def balanced_sample(reviews: DataFrame, products: DataFrame | None = None, cap:
     if products is not None:
         reviews = reviews.join(bounded_broadcast(products.select("product_id").distinct()),
                                "product_id", "left_semi")
-    rated = rated_reviews(reviews)
     limit = 5 * -(-cap // 5)  # page(cap): no star ever needs more rows
-    ranked = first_n(rated, ["product_id", "rating"], list(REVIEW_ORDER), limit, rank_col="star_pos")
-    star_sizes = rated.groupBy("product_id", "rating").agg(F.count("*").alias("n_star"))
-    per_product = (star_sizes.groupBy("product_id")
-                             .agg(F.sum(F.when(F.col("rating") == 5, F.col("n_star")).otherwise(0)).alias("n_good"),
-                                  F.sum(F.when(F.col("rating") == 4, F.col("n_star")).otherwise(0)).alias("n_soso"),
-                                  F.sum(F.when(F.col("rating").between(1, 3), F.col("n_star")).otherwise(0))
-                                   .alias("n_bad")))
+    # Equal rows share a dense rank over all columns, so each task cuts its rows to the limit
+    # before the shuffle, and repeats go afterwards.
+    order = [*REVIEW_ORDER, *[c for c in reviews.columns if c not in (*REVIEW_ORDER, "product_id", "rating")]]
+    by_star = Window.partitionBy("product_id", "rating").orderBy(*order)
+    ranked = (reviews.where(F.col("rating").isNotNull()).withColumn("star_pos", F.dense_rank().over(by_star))
+                     .where(F.col("star_pos") <= limit).distinct())
+    star_sizes = star_counts(reviews)
+    per_product = _class_counts(star_sizes)
     anchors = minority_class(per_product, cap).where(F.col("m") >= min_class)
     rows = (ranked.join(star_sizes, ["product_id", "rating"])
                   .join(anchors.select("product_id", "anchor", "m"), "product_id")

@@ -32,19 +32,6 @@ from shoplens.sources.tables import read_table
 
 DIM_COLUMNS = ("product_id", "product_name", "product_url", "category1", "category2", "category_url")
 
-# The review fact's rows apart from their ids, stated in SQL over the raw tables (ids come from
-# file positions, which SQL over a view cannot see).
-REVIEW_FACT_ROWS_SQL = """
-WITH dim AS (
-    SELECT * FROM products
-    WHERE category1 IN (SELECT category1 FROM products WHERE category1 IS NOT NULL
-                        GROUP BY category1 HAVING count(*) >= 2)
-)
-SELECT r.reviewer_name, r.user_id, r.content, r.rating, r.product_name, r.category1, r.category2,
-       d.product_id
-FROM (SELECT * FROM reviews WHERE category1 IN (SELECT category1 FROM dim)) r
-LEFT JOIN dim d ON r.product_url = d.product_url
-"""
 FACT_COLUMNS = ("review_id", "reviewer_name", "user_id", "content", "rating", "product_name",
                 "category1", "category2", "product_id")
 
@@ -97,16 +84,10 @@ def member_mart(fact: DataFrame) -> DataFrame:
                        F.when(F.col("product_id").isNotNull(), F.col("matched_url")).alias("product_url"))
 
 
-def guest_mart(stats: DataFrame, dim: DataFrame) -> DataFrame:
+def guest_mart(dim: DataFrame) -> DataFrame:
     """Dimension rows with their statistics, for anonymous recommendations."""
-    if "dim_row_id" in dim.columns and "dim_row_id" in stats.columns:
-        s = stats.select("dim_row_id", "product_rating", "review_count")
-        joined = dim.select("dim_row_id", *DIM_COLUMNS).join(s, "dim_row_id")
-    else:
-        joined = dim.select(*DIM_COLUMNS, "product_rating",
-                            whole_number("review_count_text", "int").alias("review_count"))
-    return joined.select("product_id", "product_rating", "review_count", "category1", "category2",
-                         "product_name", "product_url")
+    return dim.select("product_id", "product_rating", whole_number("review_count_text", "int").alias("review_count"),
+                      "category1", "category2", "product_name", "product_url")
 
 
 def review_text_mart(fact: DataFrame) -> DataFrame:
@@ -116,9 +97,8 @@ def review_text_mart(fact: DataFrame) -> DataFrame:
                         F.col("product_category2").alias("category2"), "rating", "content"))
 
 
-def product_overview_mart(stats: DataFrame, dim: DataFrame) -> DataFrame:
-    g = guest_mart(stats, dim)
-    return g.select("product_id", "product_rating", "review_count", "product_name", "category1", "category2")
+def product_overview_mart(dim: DataFrame) -> DataFrame:
+    return guest_mart(dim).select("product_id", "product_rating", "review_count", "product_name", "category1", "category2")
 
 
 # ---------------------------------------------------------------------------
@@ -150,13 +130,13 @@ def read_core(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame,
 MARTS = ("rating_mart", "member_mart", "guest_mart", "review_text_mart", "product_overview_mart")
 
 
-def build_marts(dim: DataFrame, stats: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+def build_marts(dim: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     return {
         "rating_mart": rating_mart(fact),
         "member_mart": member_mart(fact),
-        "guest_mart": guest_mart(stats, dim),
+        "guest_mart": guest_mart(dim),
         "review_text_mart": review_text_mart(fact),
-        "product_overview_mart": product_overview_mart(stats, dim),
+        "product_overview_mart": product_overview_mart(dim),
     }
 
 
@@ -167,9 +147,9 @@ def mart_refresh(spark: SparkSession, data_dir: str, core_dir: str | None = None
         core_dir = run_dir(spark, "warehouse")
         warehouse_load(spark, data_dir, core_dir)
     mart_dir = mart_dir or run_dir(spark, "marts")
-    dim, stats, fact = read_core(spark, core_dir)
+    dim, _, fact = read_core(spark, core_dir)
     counts = []
-    for name, df in build_marts(dim, stats, fact).items():
+    for name, df in build_marts(dim, fact).items():
         path = os.path.join(mart_dir, name)
         df.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
@@ -248,7 +228,7 @@ def member_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = _dim_with_ids(read_table(spark, data_dir, "products"))
-    return guest_mart(product_stats(dim), dim)
+    return guest_mart(dim)
 
 
 def review_text_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +237,7 @@ def review_text_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_overview_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = _dim_with_ids(read_table(spark, data_dir, "products"))
-    return product_overview_mart(product_stats(dim), dim)
+    return product_overview_mart(dim)
 
 
 def mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

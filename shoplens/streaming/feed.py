@@ -1,17 +1,15 @@
 """Structured Streaming load of the daily case feed, its regional marts and weekday totals.
 
-Feed fetches arrive as files.  Every micro-batch keeps, per requested day,
-its latest successful fetch, and compares it with the fetch time already
-loaded for that day (a small state table, one row per day, stored with the
-fact).  Only newer fetches replace their request's rows (the store is
-partitioned by requested day, see ``plans.regional``), so:
+Feed fetches arrive as files.  Every micro-batch goes through the same load as
+the batch job (see ``plans.regional``): only fetches at least as new as those in
+the store replace their request's rows, so:
 
 * a late retry or a second landing of a day replaces it instead of doubling;
 * a replayed micro-batch after a crash rewrites the same partitions;
 * files may arrive in any order and in any number of batches.
 
-Progress lives in the Structured Streaming checkpoint; the state table and
-the day-partitioned outputs live in the shared store, so a restarted query
+Progress lives in the Structured Streaming checkpoint; the record of
+loaded fetches and the outputs live in the shared store, so a restarted query
 picks up where it stopped.
 """
 
@@ -19,51 +17,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.dedupe import keep_first
 from shoplens.plans import regional
-from shoplens.session import checkpointed
 from shoplens.sources.tables import SCHEMAS
 
-STATE = "feed_state"
-FACT = "daily_cases"
 WEEKDAY = "weekday_totals"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def newer_fetches(batch: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Latest successful fetch per requested day, when newer than the one loaded."""
-    latest = keep_first(regional.successful(batch), ["request_day"], [F.col("fetched_at").desc()])
-    if state is None:
-        return latest
-    seen = state.select("request_day", F.col("fetched_at").alias("_loaded_at"))
-    return (latest.join(seen, "request_day", "left")
-                  .where(F.col("_loaded_at").isNull() | (F.col("fetched_at") >= F.col("_loaded_at")))
-                  .drop("_loaded_at"))
-
-
 def apply_feed_batch(spark: SparkSession, batch: DataFrame, store: str,
                      dims: dict[str, DataFrame] | None = None, weekday: bool = False) -> None:
     """Load one micro-batch of fetches into the store (fact, optional marts and weekday totals)."""
-    state_path = os.path.join(store, STATE)
-    fresh = checkpointed(newer_fetches(batch, _read_or_none(spark, state_path)))
-    if fresh.isEmpty():
-        return
-    fact = checkpointed(regional.daily_cases_by_request(fresh))
-    regional.write_requests(fact, os.path.join(store, FACT))
-    if dims is not None:
-        regional.store_marts(fact, dims, store)
-    (fresh.select("request_day", "fetched_at").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("request_day").parquet(state_path))
+    regional.load_fetches(spark, batch, store, dims)
     if weekday:
         regional.weekday_totals(regional.read_fact(spark, store)).write.mode("overwrite").parquet(
             os.path.join(store, WEEKDAY))

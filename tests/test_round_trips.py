@@ -123,7 +123,9 @@ def test_jdbc_replace_append_and_read_back(spark):
     jdbc.overwrite_table(df, url, "t", drv)
     jdbc.overwrite_table(df, url, "t", drv)
     assert jdbc.read_table(spark, url, "t", "product_id", 2, drv).count() == 2
-    assert jdbc.append_day(df, url, "t", "2024-01-02", driver=drv) is False
+    jdbc.append_new_days(df, url, "t", driver=drv)
+    jdbc.append_new_days(df.withColumn("day", F.col("day") + 7), url, "new", driver=drv)
+    assert [jdbc.read_table(spark, url, name, driver=drv).count() for name in ("t", "new")] == [2, 2]
     jdbc.append_table(df.where("product_id = 1").withColumn("day", F.lit(dt.date(2024, 1, 3))), url, "t", drv)
     rows = jdbc.read_query(spark, url, 'SELECT "name" FROM t WHERE "day" = DATE(\'2024-01-03\')', drv).collect()
     assert [r[0] for r in rows] == ["a"]
@@ -193,3 +195,35 @@ def test_refresh_days_in_any_order_is_idempotent(spark, data_root, scratch):
     weekday = spark.read.parquet(os.path.join(scratch, "weekday")).select("day", "mon", "tue", "wed", "thu", "fri",
                                                                           "sat", "sun")
     assert sorted(weekday.collect()) == sorted(regional.weekday_running_totals(want).collect())
+
+
+def test_later_empty_fetch_removes_a_day(spark, scratch):
+    def fetch(hour, items):
+        return (dt.date(2022, 1, 3), dt.datetime(2022, 1, 4, hour), "00", items)
+
+    full = [fetch(1, [("서울", "1", "2", "3", "4.5", "2022-01-03")])]
+    for store, load in (("batch", regional.load_daily_cases), ("stream", feed.apply_feed_batch)):
+        def apply(rows):
+            df = spark.createDataFrame(rows, SCHEMAS["case_feed"])
+            load(spark, df, f"{scratch}/{store}")
+            return regional.read_fact(spark, f"{scratch}/{store}").count()
+
+        assert apply(full) == 1
+        assert apply([fetch(2, [])]) == 0
+        assert apply(full) == 0  # an older fetch arriving late changes nothing
+        assert os.path.isdir(f"{scratch}/{store}/daily_cases/day=2022-01-03")
+
+
+def test_streamed_marts_equal_batch_marts(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    feed_rows = read_table(spark, data_dir, "case_feed")
+    dims = {t: read_table(spark, data_dir, t) for t in ("region_stats", "dose_counts", "facility_counts")}
+    feed_rows.repartition(3).write.parquet(f"{scratch}/in")
+    feed.run_feed_stream(spark, f"{scratch}/in", f"{scratch}/store", f"{scratch}/ckpt", dims, max_files=10)
+    fact = regional.daily_cases(feed_rows)
+    want = [regional.density_mart(fact, dims["region_stats"]).selectExpr("region", "day", "density v"),
+            regional.vaccination_mart(fact, dims["region_stats"], dims["dose_counts"]).selectExpr("region", "day", "third_dose_rate v"),
+            regional.facility_mart(fact, dims["region_stats"], dims["facility_counts"]).selectExpr("region", "day", "facility_rate v")]
+    got = feed.stored_marts(spark, f"{scratch}/store").selectExpr("region", "day", "value v")
+    expected = want[0].unionByName(want[1]).unionByName(want[2])
+    assert expected.count() > 0 and expected.exceptAll(got).isEmpty() and got.exceptAll(expected).isEmpty()

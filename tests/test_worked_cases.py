@@ -108,10 +108,8 @@ def test_warehouse_worked_case(spark, scratch):
 
 
 def test_vocabulary_encoding_and_padding(spark):
-    rows = [((1, 5, 1, "a"), "train", ["bb", "aa", "aa"]), ((1, 5, 2, "b"), "train", ["bb", "cc", "aa", "bb"]),
-            ((1, 5, 3, "c"), "train", ["dd"])]
-    texts = spark.createDataFrame(rows, "text_key struct<p:bigint,r:int,pos:int,c:string>, split string, "
-                                        "tokens array<string>").withColumn("content", F.col("text_key.c"))
+    rows = [(1, "a", "train", ["bb", "aa", "aa"]), (2, "b", "train", ["bb", "cc", "aa", "bb"]), (3, "c", "train", ["dd"])]
+    texts = spark.createDataFrame(rows, "text_no bigint, content string, split string, tokens array<string>")
     vocab = corpus.build_vocabulary(texts)
     assert sorted((r.word, r.word_id) for r in vocab.collect()) == [("aa", 2), ("bb", 1)]
     stats = corpus.rare_word_stats(texts).first()
@@ -147,3 +145,10 @@ def test_regional_worked_case(spark):
     assert [r.third_dose_rate for r in regional.vaccination_mart(fact, regions, doses).collect()] == [667]
     last = regional.weekday_running_totals(fact).orderBy("day").collect()[-1]
     assert (last.sun, last.mon, last.tue) == (17, 5, 0)
+
+
+def test_rows_are_numbered_in_order_across_tasks(spark):
+    from shoplens.operators.keys import number_in_order
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(7)
+    assert number_in_order(df, [F.col("v").desc()], "n").where(F.col("n") != 5000 - F.col("v")).count() == 0
+    assert number_in_order(df.where("v < 0"), ["v"], "n").count() == 0
