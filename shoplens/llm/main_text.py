@@ -3,11 +3,12 @@
 A page becomes a tree of elements.  Each element's density is its characters per
 tag, lowered by the share of its characters and tags that are links.  Summing the
 densities of an element's children favours the container of an article over its
-single paragraphs.  The element with the largest sum marks the article; the lowest
-density on the way from it up to the body is the threshold, and among the elements
-on that way at or above the threshold the one with the largest sum is the article's
-subtree.  Inside it, menus, headers, footers, sidebars, notices, adverts, forms,
-scripts, styles and reader comments are left out, by element name, role or class.
+single paragraphs.  The element with the largest sum is the densest part of the article;
+the lowest density on the way from it up to the body is the threshold.  All elements of the page
+that reach it belong to the article, with the headings before them, in page order.  An
+<article> or <main> around the densest part is the article as it stands.  Inside, menus,
+headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
+left out, by element name, role or class.
 
 A null or empty page, or one without text, gives an empty text.
 """
@@ -32,6 +33,7 @@ SKIP = RAW | frozenset("head nav header footer aside form button select menu dia
 BLOCK = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead
 tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Opening one of these ends an open element of the second set.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}} | {tag: {"p"} for tag in BLOCK - set("li dt dd tr td th".split())}
@@ -139,18 +141,33 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
-def article(root: Node) -> Node:
-    """The subtree with the largest density sum, widened along its path to the body."""
+def article(root: Node) -> list[Node]:
+    """The subtrees that hold the article, in page order."""
     nodes = measure(root)
     best = max(nodes, key=lambda x: (x.total, x.density))
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    inner = [x for x in path if x.tag not in ("html", "body")] or path
-    threshold = min(x.density for x in inner)
     # A wrapper such as <article> or <main> around the densest container holds its title and lead, too.
-    named = [x for x in path if x.tag in ("article", "main") and x.density >= threshold]
-    return named[-1] if named else max((x for x in inner if x.density >= threshold), key=lambda x: x.total)
+    named = [x for x in path if x.tag in ("article", "main")]
+    if named:
+        return [named[-1]]
+    threshold, way = min(x.density for x in path), set(path[1:])
+    found, stack = [], [(root, False)]
+    while stack:
+        node, whole = stack.pop()
+        inner = [x for x in node.parts if isinstance(x, Node) and not x.skip and x.chars]
+        own = node.chars - sum(x.chars for x in inner)
+        if node is best or whole or own and own >= threshold:
+            found.append(node)
+            continue
+        follows = False
+        for child in reversed(inner):
+            # A heading belongs to the text that comes after it.
+            follows = child not in way and (child is best or child.density >= threshold or follows and child.tag in HEADINGS)
+            stack.append((child, follows))
+            follows = follows or child in way
+    return found
 
 
 def blocks(node: Node) -> list[str]:
@@ -179,7 +196,7 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_text(page: str | None) -> str:
-    return "\n".join(blocks(article(parse(page)))) if page else ""
+    return "\n".join(x for part in article(parse(page)) for x in blocks(part)) if page else ""
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

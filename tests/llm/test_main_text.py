@@ -20,6 +20,14 @@ def test_keeps_the_article_alone(body):
     assert main_text(page(body)) == ("A & B\nFirst long paragraph of text, with a link inside.\nSecond one. Line.")
 
 
+def test_keeps_all_sections_of_an_article_in_plain_elements():
+    parts = [f"Part {n} " + "word " * 58 + "end." for n in range(6)]
+    first, second = ("".join(f"<p>{x}</p>" for x in some) for some in (parts[:3], parts[3:]))
+    links = "".join(f"<div><a href='/{n}'>Page {n}</a></div>" for n in range(9))
+    body = f"<div><div>{links}</div><div><h1>Title</h1><div>{first}</div><h2>More</h2><div>{second}</div></div></div>"
+    assert main_text(page(body)).split("\n") == ["Title", *parts[:3], "More", *parts[3:]]
+
+
 @pytest.mark.parametrize("text", [None, "", "   ", "<p></p>", "<!-- only -->", "<script>x", "<", "</p></div>", "<a"])
 def test_pages_without_text(text):
     assert main_text(text).strip("<a") == ""
