@@ -8,7 +8,7 @@ the lowest density on the way from it up to the body is the threshold.  All elem
 that reach it belong to the article, with the headings before them, in page order.  An
 <article> or <main> around the densest part is the article as it stands.  Inside, menus,
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-left out, by element name, role or class.
+left out, by element name, role or class, unless they wrap the article itself.
 
 A null or empty page, or one without text, gives an empty text.
 """
@@ -37,12 +37,18 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Opening one of these ends an open element of the second set.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}} | {tag: {"p"} for tag in BLOCK - set("li dt dd tr td th".split())}
-# Words in a class, id or role that mark page furniture and reader comments.
-FURNITURE = re.compile(r"""(?ix) (?:^|[\s_-]) (?: ad | ads | advert\w* | adsense | sponsor\w* | promo\w* | banner
+# Whole class, id or role names that mark page furniture and reader comments, with the usual places and parts.
+FURNITURE = re.compile(r"""(?ix) (?<!\S) (?: (?: top | bottom | main | site | page | post | entry | global | primary | secondary | left
+    | right | sub | mobile | user | reader | wp | js )[_-] )*
+    (?: ad | ads | advert\w* | adsense | sponsor\w* | promo\w* | banner
     | nav\w* | menu\w* | breadcrumbs? | header | masthead | footer | sidebar | side | aside | complementary | related
     | recommend\w* | widget\w* | cookies? | consent | notice\w* | alert | popup | modal | newsletter | subscribe\w*
     | signup | login | share | sharing | social | comments? | commentlist | disqus | respond | replies | search
-    | pagination | pager | contentinfo ) (?:$|[\s_-])""")
+    | pagination | pager | contentinfo )
+    (?: [_-] (?: ads? | area | articles | banner | bar | block | box | buttons? | consent | container | content | form | icons? | inner | items?
+    | left | links? | list | menu | nav | navigation | notice | panel | popup | posts? | right | section | slot | thread | top | bottom | unit
+    | widget | wrap | wrapper | \d+ ) )* (?!\S)""")
+REMARKS = re.compile(r"(?i)(?<![^\s_-])(?:comments?|commentlist|disqus|respond|replies)(?![^\s_-])")
 # Comments, then tags with quoted attribute values, then a stray end of either.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.X)
@@ -53,12 +59,14 @@ SPACE = re.compile(r"\s+")
 class Node:
     """An element: its direct text and children in page order, and the counts below it."""
 
-    __slots__ = ("tag", "skip", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "skip", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "aside")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool):
         self.tag, self.parent, self.skip, self.parts = tag, parent, skip, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.aside = skip and tag in SKIP and tag != "form"
 
 
 def parse(page: str) -> Node:
@@ -103,15 +111,38 @@ def parse(page: str) -> Node:
         marks = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(found[3])) if found[3] else ""
         child = Node(tag, node, tag in SKIP or bool(marks and tag not in ("body", "article", "main")
                                                     and FURNITURE.search(marks)))
+        child.aside |= child.skip and REMARKS.search(marks) is not None
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
             position = end.end() if end else size
         elif not found[3].endswith("/"):
             node = child
+    unwrap(root)
     return root
 
 
+def unwrap(root: Node) -> None:
+    """Stop skipping elements around the page's <main>, its first <article>, or else most of its text."""
+    nodes, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        stack += [x for x in reversed(node.parts) if isinstance(x, Node) and x.tag not in RAW and x.tag != "head"]
+    held = next((x for tag in ("main", "article") for x in nodes if x.tag == tag), None)
+    if held is None:
+        sizes = {}
+        for node in reversed(nodes):
+            # Menus and reader comments are no article, however long they are.
+            sizes[node] = 0 if node.aside else sum(len(x.strip()) if isinstance(x, str) else sizes.get(x, 0) for x in node.parts)
+        inner = root
+        while inner is not None:
+            held = inner
+            inner = next((x for x in held.parts if isinstance(x, Node) and 2 * sizes.get(x, 0) > sizes[root]), None)
+    while held is not None:
+        held.skip, held = False, held.parent
+
+
 def measure(root: Node) -> list[Node]:
     """Fill in the counts and densities of all elements that can hold text; children come after their parents."""
     nodes, stack = [], [root]

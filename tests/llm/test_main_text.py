@@ -20,6 +20,19 @@ def test_keeps_the_article_alone(body):
     assert main_text(page(body)) == ("A & B\nFirst long paragraph of text, with a link inside.\nSecond one. Line.")
 
 
+@pytest.mark.parametrize("marks", ["content no-sidebar", "site-content right-sidebar", "elementor-widget", "widget"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_layout_classes_on_wrappers_do_not_hide_the_article(marks, tag):
+    body = f"<div class='{marks}'><{tag}>{ARTICLE}</{tag}><div class='related-posts'>More</div></div><div class='sidebar'>Side</div>"
+    assert main_text(page(body)) == "A & B\nFirst long paragraph of text, with a link inside.\nSecond one. Line."
+
+
+def test_long_menus_and_comments_stay_out():
+    remarks = "".join(f"<p>Remark {n} that is longer than the article.</p>" for n in range(30))
+    for other in (f"<div id='comments'>{remarks}</div>", f"<nav>{remarks}</nav>"):
+        assert main_text(page(f"<div>{ARTICLE}</div>{other}")).startswith("A & B") and "Remark" not in main_text(page(other))
+
+
 def test_keeps_all_sections_of_an_article_in_plain_elements():
     parts = [f"Part {n} " + "word " * 58 + "end." for n in range(6)]
     first, second = ("".join(f"<p>{x}</p>" for x in some) for some in (parts[:3], parts[3:]))
