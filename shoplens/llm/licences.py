@@ -5,11 +5,12 @@ logistic regression tells licence families from other text.  It learns from the
 whole and in parts, against paragraphs of the corpus.  Half of those paragraphs only serve
 to calibrate: the chance that a paragraph must reach lies above that of all but ``FALSE_SHARE``
 of them, and anything below is unknown.  A prediction stands if enough of the paragraph's words
-come from one notice of the predicted family.
+come from one notice of the predicted family.  A paragraph can also hold a notice among other text:
+if it covers enough of a notice, the words that they share are classified on their own.
 
 Only paragraphs with one of the ``CUES`` are scored, as every notice has one.  Everything runs in
 Spark's own operators.  Null and empty texts have no notices; a notice that occurs twice is
-reported twice.
+reported twice if it stands in two paragraphs.  A paragraph can state several families.
 """
 
 from __future__ import annotations
@@ -53,6 +54,16 @@ NOTICES = [
     ("public_domain", "This is free and unencumbered software released into the public domain."),
     ("public_domain", "To the extent possible under law, the author has waived all copyright. Dedicated to the public domain under CC0 1.0."),
 ]
+# Whole paragraphs of the licences and their headers.
+PARAGRAPHS = [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("public_domain", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+]
 # Sentences that use the same words without stating a licence.
 OTHER_USES = [
     "She renewed her driving licence at the town hall last week.",
@@ -96,7 +107,7 @@ def _sampled_lines(docs: DataFrame) -> DataFrame:
 def _examples(docs: DataFrame, families: list[str]) -> DataFrame:
     """line, label and calibrate: parts of the notices by family, and other text with label 0."""
     spark = docs.sparkSession
-    notices = spark.createDataFrame([(float(families.index(f)), t) for f, t in NOTICES], "label double, text string")
+    notices = spark.createDataFrame([(float(families.index(f)), t) for f, t in NOTICES + PARAGRAPHS], "label double, text string")
     words = notices.withColumn("w", F.split("text", " ")).withColumn("n", F.size("w"))
     spans = (words.withColumn("first", F.explode(F.expr("sequence(1, 1 + n div 4)")))
                   .withColumn("size", F.explode(F.expr("sequence(n - n div 4 - first + 1, n - first + 1)"))))
@@ -121,21 +132,31 @@ def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """Every licence notice: doc_id, paragraph, line, family, probability, template_share."""
+    """Every licence notice: doc_id, paragraph, line, family, probability, template_share.
+
+    ``template_share`` is the share of the paragraph that comes from a notice, or of a notice that the paragraph holds.
+    """
     model, families, least = train(docs)
     cued = docs.select("doc_id", "text").where(F.lower("text").rlike(CUES))
     lines = _features(paragraphs(cued).where(F.lower("line").rlike(CUES)))
-    chances = vector_to_array("probability")
-    scored = (model.transform(lines).withColumn("probability", chances)
-                   .withColumn("family", F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1))
-                   .withColumn("probability", F.array_max("probability")))
-    templates = _features(docs.sparkSession.createDataFrame(NOTICES, "family string, line string"))
-    by_family = templates.groupBy("family").agg(F.collect_list("terms").alias("templates"))
-    shares = F.transform("templates", lambda t: F.size(F.array_intersect("terms", t)) / F.size(F.array_distinct("terms")))
-    return (scored.where((F.col("family") != "unknown") & (F.col("probability") >= least))
-                  .join(F.broadcast(by_family), "family").withColumn("template_share", F.array_max(shares))
-                  .where(F.col("template_share") >= CONFIRMED)
-                  .select("doc_id", "paragraph", "line", "family", "probability", "template_share"))
+    templates = _features(docs.sparkSession.createDataFrame(NOTICES + PARAGRAPHS, "family string, line string"))
+    known = templates.agg(F.collect_list(F.struct("family", F.array_distinct("terms").alias("terms"))).alias("templates"))
+
+    def compared(t: F.Column) -> F.Column:
+        both = F.array_intersect("terms", t["terms"])
+        own, covered = F.size(both) / F.size("terms"), F.size(both) / F.size(t["terms"])
+        return F.struct(t["family"].alias("family"), F.greatest(own, covered).alias("share"),
+                        F.when(own >= CONFIRMED, F.col("terms")).otherwise(both).alias("terms"))
+
+    matches = (lines.withColumn("terms", F.array_distinct("terms")).where(F.size("terms") > 0).join(F.broadcast(known))
+                    .withColumn("match", F.explode(F.filter(F.transform("templates", compared), lambda m: m["share"] >= CONFIRMED)))
+                    .select("doc_id", "paragraph", "line", F.col("match.family").alias("family"),
+                            F.col("match.share").alias("template_share"), F.col("match.terms").alias("terms")))
+    scored = (model.transform(matches).withColumn("probability", F.array_max(vector_to_array("probability")))
+                   .withColumn("predicted", F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)))
+    return (scored.where((F.col("predicted") == F.col("family")) & (F.col("probability") >= least))
+                  .groupBy("doc_id", "paragraph", "line", "family")
+                  .agg(F.max("probability").alias("probability"), F.max("template_share").alias("template_share")))
 
 
 def licence_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:

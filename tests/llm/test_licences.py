@@ -10,6 +10,12 @@ LINES = {
     4: ("This work is licensed under the GNU General Public License, version 3.", [(0, "gpl")]),
     5: (None, []), 6: ("", []), 7: ("license", []), 8: ("word " * 20000 + "\nLicensed under CC BY-NC 4.0.", [(1, "cc")]),
     9: ("Use and redistribution in source and binary forms, with or without modification, are permitted.", [(0, "bsd")]),
+    10: ("The code in this project is written by volunteers and Licensed under the Apache License, Version 2.0.", [(0, "apache")]),
+    11: ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+         "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+         "Software is furnished to do so, subject to the following conditions:", [(0, "mit")]),
+    12: ("word " * 3000 + "This work is licensed under the GNU General Public License, version 3. " + "more " * 3000, [(0, "gpl")]),
 }
 
 
