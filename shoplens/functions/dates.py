@@ -27,3 +27,10 @@ def day_range(spark: SparkSession, as_of: str, start: int, end: int) -> DataFram
     return (spark.range(start, end)
                  .select(F.date_format(F.date_sub(F.lit(as_of).cast("date"), F.col("id").cast("int")),
                                        "yyyy-MM-dd").alias("day")))
+
+
+def days_between(spark: SparkSession, first: str, last: str) -> DataFrame:
+    """All dates from ``first`` to ``last``, both included, as ``yyyy-MM-dd`` text."""
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return spark.range(1).where(F.lit(first).cast("date") <= F.lit(last).cast("date")).select(
+        F.explode(days).alias("day")).select(F.date_format("day", "yyyy-MM-dd").alias("day"))

@@ -26,6 +26,7 @@ from shoplens.operators.dedupe import keep_first
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.keys import id_collisions
 from shoplens.session import checkpointed, run_dir
+from shoplens.sources.feed import landed_feed
 from shoplens.sources.tables import read_table
 
 # Feed rows that are not regions: the national total and the quarantine station.
@@ -292,6 +293,18 @@ def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str, days: lis
     return read_fact(spark, store)
 
 
+def load_landed_days(spark: SparkSession, landing: str, store: str) -> DataFrame:
+    """Bring the store up to date with the landed payloads and return the whole fact.
+
+    Only payloads landed since a day's last load are read into it.  A new payload replaces all that the
+    day's earlier one gave, also when it has no items.
+    """
+    loaded = loaded_fetches(spark, store).select("request_day", F.col("fetched_at").alias("_seen"))
+    landed = landed_feed(spark, landing).join(F.broadcast(loaded), "request_day", "left")
+    load_fetches(spark, landed.where("_seen is null or fetched_at > _seen").drop("_seen"), store)
+    return read_fact(spark, store)
+
+
 def _dims(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in ("region_stats", "dose_counts", "facility_counts")}
 
