@@ -47,9 +47,9 @@ def drop_nbsp(c) -> Column:
     return F.regexp_replace(col_(c), NBSP, "")
 
 
-def keep_hangul(c) -> Column:
-    """Delete every character except Hangul letters and white space."""
-    return F.regexp_replace(col_(c), f"[^{HANGUL_LETTERS}{WHITE_SPACE}]", "")
+def keep_letters(c, letters: str = HANGUL_LETTERS) -> Column:
+    """Delete every character except white space and ``letters``, the body of a regular-expression class."""
+    return F.regexp_replace(col_(c), f"[^{letters}{WHITE_SPACE}]", "")
 
 
 def split_ws(c) -> Column:

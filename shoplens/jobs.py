@@ -17,6 +17,7 @@ JOBS = {
     "category_rating_stats": recommend.category_rating_stats_job,
     "weighted_category_score": recommend.weighted_category_score_job,
     "customer_review_history": recommend.customer_review_history_job,
+    "customer_history_one_user": recommend.customer_history_one_user_job,
     "rank_products": recommend.rank_products_job,
     "recommend_products": recommend.recommend_products_job,
     "product_dim": warehouse.product_dim_job,
@@ -39,6 +40,7 @@ JOBS = {
     "pivot_doses": regional.pivot_doses_job,
     "vaccination_mart": regional.vaccination_mart_job,
     "facility_mart": regional.facility_mart_job,
+    "case_factor_correlation": regional.case_factor_correlation_job,
     "weekday_totals": regional.weekday_totals_job,
     "weekday_running_totals": regional.weekday_running_totals_job,
     "latest_snapshot": regional.latest_snapshot_job,
@@ -61,6 +63,7 @@ JOBS = {
     "build_vocabulary": corpus.build_vocabulary_job,
     "rare_word_stats": corpus.rare_word_stats_job,
     "encode_tokens": corpus.encode_tokens_job,
+    "pad_sequences": corpus.pad_sequences_job,
     "length_stats": corpus.length_stats_job,
     "length_histogram": corpus.length_histogram_job,
     "encoder_inputs": corpus.encoder_inputs_job,
@@ -81,6 +84,8 @@ JOBS = {
     "extract_products": pages.extract_products_job,
     "extract_star_counts": pages.extract_star_counts_job,
     "extract_reviews": pages.extract_reviews_job,
+    "flat_reviews_from_pages": pages.flat_reviews_from_pages_job,
+    "plan_review_pages": pages.plan_review_pages_job,
     "page_extraction_load": pages.page_extraction_load_job,
     "export_sample_by_category": exports.export_sample_by_category_job,
     "database_mart_export": exports.database_mart_export_job,
@@ -88,6 +93,8 @@ JOBS = {
     "select_model": models.select_model_job,
     "evaluate_predictions": models.evaluate_predictions_job,
     "training_curve": models.training_curve_job,
+    "compare_model_kinds": models.compare_model_kinds_job,
+    "product_text_ratings": models.product_text_ratings_job,
     "embed_reviews": models.embed_reviews_job,
     "predict_ratings": models.predict_ratings_job,
     "predict_from_saved": models.predict_from_saved_job,

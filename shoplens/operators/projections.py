@@ -1,28 +1,10 @@
-"""Projections, filters and ordering helpers shared by the jobs."""
+"""Dropping incomplete rows, and SQL over named tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def conform_columns(df: DataFrame, mapping: Mapping[str, str] | None = None,
-                    drop: Iterable[str] = ()) -> DataFrame:
-    """Rename columns (``old -> new``) and drop the listed ones, e.g. reviewer identity."""
-    out = df.withColumnsRenamed(dict(mapping or {}))
-    return out.drop(*list(drop))
-
-
-def filter_categories(df: DataFrame, allowed: Sequence[str], col: str = "category1") -> DataFrame:
-    """Keep rows whose category is one of ``allowed``."""
-    return df.where(F.col(col).isin(list(allowed)))
-
-
-def day_slice(df: DataFrame, day, col: str = "day") -> DataFrame:
-    """One day of a day-partitioned table (the filter prunes partitions)."""
-    return df.where(F.col(col) == F.lit(str(day)).cast("date"))
+from pyspark.sql import DataFrame, SparkSession
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -30,18 +12,6 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
-def drop_unsampled_products(nested: DataFrame, lists: Sequence[str] = ("good", "soso", "bad")) -> DataFrame:
-    """Products whose nested sample is missing or holds no review at all."""
-    total = sum((F.coalesce(F.size(F.col(f"reviews.{c}")), F.lit(0)) for c in lists), F.lit(0))
-    return nested.where(F.col("reviews").isNotNull() & (total > 0))
-
-
-def sorted_head(df: DataFrame, order: Sequence[Column | str], n: int | None = None) -> DataFrame:
-    """Sort by ``order``; keep the first ``n`` rows when given (a top-n report)."""
-    out = df.orderBy(*order)
-    return out.limit(n) if n is not None else out
-
-
 def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """Name DataFrames as temporary views and query them in SQL."""
     for name, df in tables.items():

@@ -6,11 +6,9 @@ keep Hangul letters and white space, tokenize on white space, drop stopwords
 and one-character tokens, fit the vocabulary on the training and validation
 texts, encode, drop empty training sequences, and pad.
 
-Everything runs as DataFrame operations.  Token arrays are filtered with
-higher-order functions; the stopword set is a bounded list turned into an
-``IN`` set (a hash set inside generated code), with a join-based path when a
-list is too large to inline.  Texts are numbered and stored once; token rows
-carry that number, never the text.
+Everything runs as DataFrame operations.  Texts are numbered and stored once;
+token rows carry that number, never the text, to their joins with stopwords
+and vocabulary.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ratings import rating_label
-from shoplens.functions.text import col_, is_blank, keep_hangul, split_ws, strip_ws
+from shoplens.functions.text import HANGUL_LETTERS, col_, is_blank, keep_letters, split_ws, strip_ws
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.keys import number_in_order
 from shoplens.session import run_dir, stored
@@ -29,8 +27,6 @@ from shoplens.sources.tables import read_table
 
 SPLITS = ("train", "validation", "test")
 CORPUS_ORDER = ("product_id", "rating", "position", "content")
-# Largest stopword list inlined into expressions; longer lists go through a join.
-INLINE_STOPWORDS = 20_000
 
 
 def rating_corpus(reviews: DataFrame) -> DataFrame:
@@ -64,9 +60,10 @@ def first_rows(corpus: DataFrame) -> DataFrame:
     return first.select("content", F.col("_f.k").alias("text_key"), F.col("_f.l").alias("label"))
 
 
-def keep_alphabet(reviews: DataFrame) -> DataFrame:
+def keep_alphabet(reviews: DataFrame, letters: str = HANGUL_LETTERS) -> DataFrame:
+    """Review texts without anything but white space and ``letters`` (such as ``a-z``)."""
     return (reviews.where(F.col("content").isNotNull())
-                   .select("product_id", "position", "content", keep_hangul("content").alias("kept_text")))
+                   .select("product_id", "position", "content", keep_letters("content", letters).alias("kept_text")))
 
 
 def strip_suffixes(tokens: Column, suffixes) -> Column:
@@ -79,7 +76,7 @@ def strip_suffixes(tokens: Column, suffixes) -> Column:
 
 
 def tokenize(text: Column, suffixes=()) -> Column:
-    return strip_suffixes(split_ws(keep_hangul(text)), suffixes)
+    return strip_suffixes(split_ws(keep_letters(text)), suffixes)
 
 
 def tokenize_corpus(reviews: DataFrame, suffixes=()) -> DataFrame:
@@ -94,45 +91,35 @@ def stopword_table(lists: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count_distinct("list_name").alias("n_lists"))
 
 
-def _small_word_list(words: DataFrame, limit: int = INLINE_STOPWORDS) -> list[str] | None:
-    rows = words.select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
+def remove_stopwords(df: DataFrame, stopwords: DataFrame, min_len: int = 2, tokens_col: str = "tokens") -> DataFrame:
+    """Drop stopwords and tokens shorter than ``min_len`` characters; order and repeats kept.
 
-
-def remove_stopwords(df: DataFrame, stopwords: DataFrame, min_len: int = 2,
-                     tokens_col: str = "tokens", key: str = "content") -> DataFrame:
-    """Drop stopwords and tokens shorter than ``min_len`` characters; order and repeats kept."""
-    words = _small_word_list(stopwords)
-    if words is not None:
-        stop = sorted(set(words))
-
-        def keep(t: Column) -> Column:
-            long_enough = F.char_length(t) >= min_len
-            return long_enough & ~t.isin(stop) if stop else long_enough
-
-        return df.withColumn(tokens_col, F.filter(F.col(tokens_col), keep))
-    exploded = df.select(key, F.posexplode(tokens_col).alias("_pos", "_tok"))
-    kept = (exploded.where(F.char_length("_tok") >= min_len)
-                    .join(stopwords.select(F.col("word").alias("_tok")), "_tok", "left_anti"))
-    regrouped = (kept.groupBy(key)
-                     .agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_t"))
-                     .select(key, F.col("_t._tok").alias(tokens_col)))
-    return (df.drop(tokens_col).join(regrouped, key, "left")
-              .withColumn(tokens_col, F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))))
+    Lists of any length are joined to the tokens.  Rows without a stored ``text_no`` are stored with one first.
+    """
+    numbered = "text_no" in df.columns
+    if not numbered:
+        df = stored(df.withColumn("text_no", F.monotonically_increasing_id()), "tokens")
+    words = bounded_broadcast(stopwords.select(F.col("word").alias("_word")))
+    occ = df.select("text_no", F.posexplode(tokens_col).alias("_pos", "_word"))
+    kept = occ.where(F.char_length("_word") >= min_len).join(words, "_word", "left_anti")
+    in_order = F.sort_array(F.collect_list(F.struct("_pos", "_word")))
+    tokens = kept.groupBy("text_no").agg(in_order["_word"].alias(tokens_col))
+    out = (df.drop(tokens_col).join(tokens, "text_no", "left")
+             .withColumn(tokens_col, F.coalesce(tokens_col, F.array().cast("array<string>"))))
+    return out if numbered else out.drop("text_no")
 
 
 def prepared_texts(reviews: DataFrame, stopword_lists: DataFrame, seed: int = 42) -> DataFrame:
-    """Distinct corpus texts, stored once: number, split, label of the first corpus row, tokens.
+    """Distinct corpus texts, stored: number, split, label of the first corpus row, tokens.
 
-    ``text_no`` rises in corpus order, so token rows carry this number in place of the text.
+    ``text_no`` rises in corpus order, so token rows carry this number in place of the text.  Texts are
+    stored as soon as they are numbered: computed again, they could get other numbers.
     """
     texts = (first_rows(rating_corpus(reviews)).orderBy("text_key")
              .select(F.monotonically_increasing_id().alias("text_no"), "content", "label",
                      split_name(split_bucket("content", seed)).alias("split"),
                      tokenize(F.col("content")).alias("tokens")))
-    return stored(remove_stopwords(texts, stopword_table(stopword_lists), key="text_no"), "texts")
+    return stored(remove_stopwords(stored(texts, "numbered-texts"), stopword_table(stopword_lists)), "texts")
 
 
 def token_frequencies(texts: DataFrame) -> DataFrame:
@@ -191,13 +178,20 @@ def encode_tokens(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     return map_tokens(texts, vocab).select("content", "split", "ids")
 
 
-def pad_front(ids, max_len: int = 300) -> Column:
-    """Zero-pad at the front to ``max_len``; longer arrays keep their last ``max_len`` values."""
+def pad(ids, max_len: int = 300, side: str = "pre") -> Column:
+    """Zeros up to ``max_len`` values, before the ids or after them (``post``); longer arrays keep their last values."""
+    if side not in ("pre", "post"):
+        raise ValueError(f"side is pre or post, not {side!r}")
     a = col_(ids)
     n = F.size(a)
     tail = F.when(n > max_len, F.slice(a, n - max_len + 1, max_len)).otherwise(a)
-    pad = F.array_repeat(F.lit(0), F.greatest(F.lit(max_len) - n, F.lit(0)))
-    return F.concat(pad, tail)
+    zeros = F.array_repeat(F.lit(0), F.greatest(F.lit(max_len) - n, F.lit(0)))
+    return F.concat(zeros, tail) if side == "pre" else F.concat(tail, zeros)
+
+
+def pad_sequences(encoded: DataFrame, max_len: int = 150, side: str = "post") -> DataFrame:
+    """Encoded texts at one length: ``post`` as for single predictions, ``pre`` as for training."""
+    return encoded.select("content", pad("ids", max_len, side).alias("seq"))
 
 
 def length_stats(encoded: DataFrame, max_len: int = 300) -> DataFrame:
@@ -262,7 +256,7 @@ def drop_empty_sequences(encoded: DataFrame, keep_splits=("test",)) -> DataFrame
 def prepare_corpus(texts: DataFrame, vocab: DataFrame, max_len: int = 300) -> DataFrame:
     """Encoded and padded texts; empty training and validation rows dropped, test rows kept."""
     kept = drop_empty_sequences(map_tokens(texts, vocab))
-    return kept.select("content", "split", "label", pad_front("ids", max_len).alias("seq"))
+    return kept.select("content", "split", "label", pad("ids", max_len).alias("seq"))
 
 
 def class_distribution(prepared: DataFrame) -> DataFrame:
@@ -325,6 +319,11 @@ def encode_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_tokens(texts, build_vocabulary(texts))
 
 
+def pad_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    texts = _texts(spark, data_dir)
+    return pad_sequences(encode_tokens(texts, build_vocabulary(texts)))
+
+
 def length_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _texts(spark, data_dir)
     return length_stats(encode_tokens(texts, build_vocabulary(texts)))

@@ -234,6 +234,10 @@ def weighted_category_score_job(spark: SparkSession, data_dir: str) -> DataFrame
                          "user_mean", "score")
 
 
+def customer_history_one_user_job(spark: SparkSession, data_dir: str, user_id: str = "cust1") -> DataFrame:
+    return customer_review_history(read_table(spark, data_dir, "reviews"), user_id)
+
+
 def customer_review_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_review_history(read_table(spark, data_dir, "reviews"))
 

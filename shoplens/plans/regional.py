@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,8 @@ from shoplens.functions.numeric import ceil_ratio, feed_decimal, feed_integer, k
 from shoplens.operators.dedupe import keep_first
 from shoplens.operators.joins import bounded_broadcast
 from shoplens.operators.keys import id_collisions
-from shoplens.session import checkpointed, run_dir
+from shoplens.operators.projections import drop_incomplete
+from shoplens.session import checkpointed, run_dir, stored
 from shoplens.sources.feed import landed_feed
 from shoplens.sources.tables import read_table
 
@@ -140,6 +142,22 @@ def facility_mart(fact: DataFrame, regions: DataFrame, facilities: DataFrame, ke
                         "case_rate", "day", key_id("region", "day").alias("id"), *keep))
 
 
+def factor_correlations(marts: dict[str, DataFrame]) -> DataFrame:
+    """Per factor and day, how a factor's value goes together with the case rate across regions.
+
+    ``marts`` maps a factor's name to rows with ``day``, ``value`` and ``case_rate``; incomplete rows don't count.
+    The Pearson correlation is undefined (null) where either side has fewer than two different values.
+    """
+    rows = reduce(DataFrame.unionByName, [
+        mart.select(F.lit(name).alias("factor"), "day", F.col("value").cast("double"), "case_rate") for name, mart in marts.items()])
+    varies = (F.min("value") < F.max("value")) & (F.min("case_rate") < F.max("case_rate"))
+    # Not F.corr, which fails on constant values.  Rounding can carry a perfect correlation just past one.
+    correlation = F.try_divide(F.covar_pop("value", "case_rate"), F.stddev_pop("value") * F.stddev_pop("case_rate"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    return (drop_incomplete(rows, ["day", "value", "case_rate"]).groupBy("factor", "day")
+            .agg(F.count("*").alias("n"), F.when(varies, within).alias("correlation")))
+
+
 def weekday_totals(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(weekday_name("day").alias("weekday"))
                 .agg(F.coalesce(F.sum("local_cases"), F.lit(0)).cast("long").alias("local_cases")))
@@ -379,6 +397,15 @@ def facility_mart_job(spark: SparkSession, data_dir: str, store: str | None = No
     return _mart_job(spark, data_dir, "facility", store)
 
 
+def case_factor_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact, dims = stored(_fact(spark, data_dir), "daily-cases"), _dims(spark, data_dir)
+    regions = dims["region_stats"]
+    return factor_correlations({
+        "density": density_mart(fact, regions).withColumnRenamed("density", "value"),
+        "vaccination": vaccination_mart(fact, regions, dims["dose_counts"]).withColumnRenamed("third_dose_rate", "value"),
+        "facility": facility_mart(fact, regions, dims["facility_counts"]).withColumnRenamed("facility_rate", "value")})
+
+
 def weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_totals(_fact(spark, data_dir))
 

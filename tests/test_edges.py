@@ -32,8 +32,8 @@ def test_long_texts_are_prepared_as_in_training(spark):
     vocab = spark.createDataFrame([(w, i + 1) for i, w in enumerate(words)], "word string, word_id int")
     texts = spark.createDataFrame([(" ".join(words),)], "content string")
     stop = spark.createDataFrame([], "list_name string, line_no int, word string")
-    scored = models.prepare_texts(texts, stop, vocab).first().terms
+    scored = models.prepare_texts(texts, stop, vocab).first().tf
     rows = texts.select("content", corpus.tokenize(F.col("content")).alias("tokens"), F.lit("train").alias("split"),
                         F.lit(0).alias("label"))
-    trained = models.training_rows(corpus.prepare_corpus(rows, vocab)).first().terms
-    assert scored == trained and len(scored) == 300
+    trained = models.training_rows(corpus.prepare_corpus(rows, vocab), vocab).first().tf
+    assert scored == trained and len(scored.indices) == 300

@@ -1,11 +1,15 @@
 """Held-out accuracy, save and reload of the rating model; caller-supplied per-text code."""
 
+import math
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import external, models, sampling
 from shoplens.sources.tables import read_table
+from shoplens.streaming.predictions import run_prediction_stream, stored_predictions
 
 
 def test_model_beats_majority_and_reloads(spark, data_root, scratch):
@@ -72,3 +76,65 @@ def test_word_vectors_separate_rating_moods(spark, data_root):
     within = np.mean([cos(a, b) for g in (good, bad) for i, a in enumerate(g) for b in g[i + 1:]])
     across = np.mean([cos(a, b) for a in good for b in bad])
     assert within > across
+
+
+@pytest.fixture(scope="module")
+def small_rows(spark, data_root):
+    return models._prepared(spark, os.path.join(data_root, "sf0.001"))[0]
+
+
+def test_model_kinds_are_compared(small_rows):
+    got = models.compare_model_kinds(small_rows).collect()
+    assert len({r.kind for r in got}) == 4 and all(0 <= r.val_loss < 40 and 0 <= r.test_loss < 40 for r in got)
+    best = next(r for r in got if r.chosen)
+    assert sum(r.chosen for r in got) == 1 and best.val_loss == min(r.val_loss for r in got)
+    assert best.test_accuracy > best.test_majority
+
+
+def test_budgets_stop_when_the_loss_stalls(small_rows):
+    got = models.select_model(small_rows, (("weak", 0.01), ("strong", 5.0)), (1, 2, 3, 4, 6, 9), patience=2).collect()
+    assert [r.val_loss for r in got if r.chosen] == [min(r.val_loss for r in got)]
+    for name in ("weak", "strong"):
+        losses = [r.val_loss for r in sorted(got, key=lambda r: r.budget) if r.candidate == name]
+        best = losses.index(min(losses))
+        assert len(losses) == 6 or len(losses) == best + 3
+
+
+def test_training_curve_improves_with_the_budget(small_rows):
+    got = {(r.budget, r.split): r.loss for r in models.training_curve(small_rows, (1, 5, 20)).collect()}
+    assert set(got) == {(b, s) for b in (1, 5, 20) for s in ("train", "validation")}
+    assert got[1, "train"] > got[5, "train"] > got[20, "train"]
+
+
+def test_evaluation_of_given_scores(spark):
+    rows = [(2, 2, [0.1, 0.1, 0.8]), (0, 2, [0.25, 0.25, 0.5]), (1, 0, [1.0, 0.0, 0.0])]
+    got = models.evaluate(spark.createDataFrame(rows, "label int, label_pred int, probabilities array<double>")).first()
+    assert (got.n, round(got.accuracy, 9)) == (3, round(1 / 3, 9))
+    assert got.log_loss == pytest.approx(-(math.log(0.8) + math.log(0.25) + math.log(1e-15)) / 3)
+
+
+def test_streamed_predictions_equal_the_batch_after_a_restart(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    models.train_rating_model(spark, data_dir, f"{scratch}/model")
+    reviews, lists = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "stopword_lists")
+
+    def drain():
+        run_prediction_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/model", lists, max_files=2)
+
+    reviews.where("position % 2 = 0").coalesce(3).write.parquet(f"{scratch}/in/a")
+    drain()
+    reviews.where("position % 2 = 1").coalesce(1).write.parquet(f"{scratch}/in/b")
+    drain()
+    drain()
+    columns = ["product_id", "position", "content", "label", "stars"]
+    streamed = stored_predictions(spark, f"{scratch}/out").select(*columns)
+    batch = models.predict_from_saved(spark, data_dir, f"{scratch}/model").select(*columns)
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_text_ratings_count_every_review(spark):
+    reviews = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (1, 1, "b"), (1, None, "a"), (2, 4, "b"), (3, 5, None)],
+                                    "product_id long, rating int, content string")
+    predicted = spark.createDataFrame([("a", "good"), ("a", "good"), ("b", "soso")], "content string, rating_class string")
+    got = {tuple(r) for r in models.product_text_ratings(reviews, predicted).collect()}
+    assert got == {(1, 3, 2, 0, 1, 2, 1, 0, 100 / 3), (2, 1, 0, 1, 0, 0, 1, 0, 0.0)}

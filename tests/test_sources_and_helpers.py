@@ -1,14 +1,18 @@
 """Fetching, landing and loading feed days; small helpers."""
 
+import datetime as dt
 import json
+import os
+import statistics
+from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
+from shoplens.__main__ import query_job
 from shoplens.functions.dates import day_range, days_between
 from shoplens.operators import projections
 from shoplens.plans import regional
-from shoplens.sources import feed
+from shoplens.sources import feed, files
 
 
 def payload(day: str, deaths: str = "1") -> str:
@@ -71,9 +75,37 @@ def test_day_ranges(spark):
 
 def test_helpers(spark):
     df = spark.createDataFrame([("a", "x", 1), ("b", None, 2)], "category1 string, name string, n int")
-    assert projections.conform_columns(df, {"n": "count"}, drop=["name"]).columns == ["category1", "count"]
-    assert projections.filter_categories(df, ["b"]).count() == 1
     assert projections.drop_incomplete(df).count() == 1
-    assert [r.n for r in projections.sorted_head(df, [F.col("n").desc()], 1).collect()] == [2]
     out = projections.sql_over_views(spark, {"t": df}, "SELECT count(*) AS c FROM t WHERE n > 1")
     assert out.first().c == 1
+
+
+def test_sql_over_the_raw_tables(spark, data_root):
+    got = query_job(spark, os.path.join(data_root, "odd"), "SELECT count(*) AS n FROM reviews JOIN products USING (product_id)")
+    assert got.first().n > 0
+
+
+def test_a_landed_table_is_replaced_only_when_complete(spark, scratch):
+    schema = "n int, text string, at timestamp, flag boolean"
+    rows = [(1, 'a,"b"\n\r\n😀', dt.datetime(2023, 1, 2, 3, 4, 5, 678901), True), (None, "", None, None), (2, None, None, False),
+            (2, "  x ", None, False), (2, "  x ", None, False)]
+    table = spark.createDataFrame(rows, schema)
+    files.write_csv(table.repartition(2), f"{scratch}/good")
+    for _ in range(2):
+        assert tuple(files.land_csv(spark, f"{scratch}/good", f"{scratch}/lake", "t", table.schema).first()) == ("t", 5)
+        assert Counter(map(tuple, files.read_landed(spark, f"{scratch}/lake", "t").collect())) == Counter(rows)
+    spark.createDataFrame([("n,text,at,flag",), ("one,x,,",)], "value string").coalesce(1).write.text(f"{scratch}/bad")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        files.land_csv(spark, f"{scratch}/bad", f"{scratch}/lake", "t", table.schema)
+    assert files.read_landed(spark, f"{scratch}/lake", "t").count() == 5
+
+
+def test_factor_correlations(spark):
+    rows = [("2022-01-01", float(v), r) for v, r in ((1, 2.0), (2, 4.0), (3, 6.0))]
+    rows += [("2022-01-02", 5.0, r) for r in (1.0, 2.0)] + [("2022-01-03", None, 1.0), ("2022-01-04", 1.0, None), ("2022-01-04", 1.0, 3.0)]
+    rows += [("2022-01-05", v, r) for v, r in ((1.0, 9.0), (2.0, 1.0), (4.0, 3.0))]
+    mart = lambda scale: spark.createDataFrame([(d, v, r and r * scale) for d, v, r in rows], "day string, value double, case_rate double")
+    got = [{r.day: (r.n, r.correlation and round(r.correlation, 9)) for r in regional.factor_correlations({"x": mart(s)}).collect()}
+           for s in (1, 7)]
+    assert got[0] == got[1] == {"2022-01-01": (3, 1.0), "2022-01-02": (2, None), "2022-01-04": (1, None),
+                                "2022-01-05": (3, round(statistics.correlation([1, 2, 4], [9, 1, 3]), 9))}

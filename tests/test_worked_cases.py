@@ -118,14 +118,17 @@ def test_vocabulary_encoding_and_padding(spark):
     enc = {r.content: r.ids for r in corpus.map_tokens(texts, vocab).collect()}
     assert enc == {"a": [1, 2, 2], "b": [1, 2, 1], "c": []}
     padded = spark.createDataFrame([([1, 2, 2],)], "ids array<int>")
-    assert padded.select(corpus.pad_front("ids", 4).alias("s")).first().s == [0, 1, 2, 2]
-    assert padded.select(corpus.pad_front("ids", 2).alias("s")).first().s == [2, 2]
+    assert padded.select(corpus.pad("ids", 4).alias("s")).first().s == [0, 1, 2, 2]
+    assert padded.select(corpus.pad("ids", 2).alias("s")).first().s == [2, 2]
+    ids = padded.sparkSession.createDataFrame([("a", [5, 7]), ("b", [1, 2, 3, 4, 5]), ("c", [])], "content string, ids array<int>")
+    both = [{r.content: r.seq for r in corpus.pad_sequences(ids, 4, side).collect()} for side in ("post", "pre")]
+    assert both == [{"a": [5, 7, 0, 0], "b": [2, 3, 4, 5], "c": [0] * 4}, {"a": [0, 0, 5, 7], "b": [2, 3, 4, 5], "c": [0] * 4}]
 
 
 def test_keep_hangul_and_softmax(spark):
     df = spark.createDataFrame([("좋아요!! A1 ㅋㅋ", [1.0, 2.0, 3.0])], "t string, x array<double>")
-    from shoplens.functions.text import keep_hangul
-    r = df.select(keep_hangul("t").alias("k"), softmax_percent("x").alias("p")).first()
+    from shoplens.functions.text import keep_letters
+    r = df.select(keep_letters("t").alias("k"), softmax_percent("x").alias("p")).first()
     assert r.k == "좋아요  ㅋㅋ"
     assert r.p == [9.003, 24.473, 66.524]
 
@@ -152,3 +155,14 @@ def test_rows_are_numbered_in_order_across_tasks(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(7)
     assert number_in_order(df, [F.col("v").desc()], "n").where(F.col("n") != 5000 - F.col("v")).count() == 0
     assert number_in_order(df.where("v < 0"), ["v"], "n").count() == 0
+
+
+def test_long_stopword_lists_leave_each_text_its_own_tokens(spark):
+    word = lambda i: chr(0xAC00 + i % 10_000) + chr(0xAC00 + i // 10_000)
+    stop = spark.range(25_000).select(F.udf(word)("id").alias("word"), F.lit("l").alias("list_name"), F.lit(1).alias("line_no"))
+    # Every second word of a text is on the list.
+    text = lambda i: " ".join(word(w) for w in (i, 30_000 + i, i + 1, 40_000 + i, 30_000 + i))
+    reviews = spark.createDataFrame([(i % 7, i % 5 + 1, i, text(i)) for i in range(400)],
+                                    "product_id long, rating int, position int, content string").repartition(6)
+    got = {r.content: r.tokens for r in corpus.prepared_texts(reviews, stop).collect()}
+    assert got == {text(i): [word(30_000 + i), word(40_000 + i), word(30_000 + i)] for i in range(400)}
