@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import WEEKDAYS, parse_day, weekday_name
@@ -194,12 +194,14 @@ def latest_snapshot(fact: DataFrame, day_col: str = "day") -> DataFrame:
 # The regional store.
 #
 # A fetch may carry items of another day than the one requested, so a load
-# replaces rows by request.  Every stored row carries the time of its load, and
-# ``loads`` records the loads of each request; readers take only rows of a
-# request's last load.  So a later fetch also removes days that it no longer
-# holds.  The fact is partitioned by day; marts are appended, sorted by day, in
-# few files.  Mart rows carry the fact columns they come from, so readers
-# collapse identical fact rows across requests exactly as the batch fact does.
+# replaces rows by request.  The fact is partitioned by day, marts by month.  A
+# load writes the partitions anew that its requests' earlier or new rows lie in,
+# without the earlier ones, and leaves all others alone.  Every stored row
+# carries the time of its load, and ``loads`` records the loads of each request;
+# readers take only rows of a request's last load, so they also ignore a day
+# that a later fetch emptied.  Mart rows carry the fact columns they come from,
+# so readers collapse identical fact rows across requests exactly as the batch
+# fact does.
 
 STORED_FACT = ("region string, deaths bigint, confirmed bigint, local_cases bigint, case_rate double, "
                "loaded_at timestamp, day date, request_day date")
@@ -211,12 +213,6 @@ MART_COLUMNS = {
 CARRIED = ("deaths", "confirmed", "local_cases", "request_day", "loaded_at")
 
 
-def write_days(df: DataFrame, path: str) -> None:
-    """Replace, day by day, the rows of the requests present in ``df``; everything else stays."""
-    (df.repartition("day", "request_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("day", "request_day").parquet(path))
-
-
 def loaded_fetches(spark: SparkSession, store: str) -> DataFrame:
     """Per requested day, the times of its newest fetch and of its last load (one row a day)."""
     path = os.path.join(store, "loads")
@@ -237,19 +233,54 @@ def _current(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
                      & (rows["loaded_at"] == F.col("_at")), "left_semi")
 
 
+def _stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """The current rows of a table, all columns."""
+    extra = "".join(f"{c} bigint, " for c in MART_COLUMNS.get(name, ()) if c not in FACT_COLUMNS)
+    month = "" if name == "daily_cases" else ", month date"
+    return _current(spark, store, spark.read.schema(extra + STORED_FACT + month).parquet(os.path.join(store, name)))
+
+
 def read_fact(spark: SparkSession, store: str) -> DataFrame:
     """The stored daily fact, identical rows of different requests collapsed."""
-    rows = spark.read.schema(STORED_FACT).parquet(os.path.join(store, "daily_cases"))
-    return _current(spark, store, rows).select(*FACT_COLUMNS).distinct()
+    return _stored(spark, store, "daily_cases").select(*FACT_COLUMNS).distinct()
 
 
 def read_mart(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A stored mart: one row per distinct fact row."""
-    value = next(c for c in MART_COLUMNS[name] if c not in (*FACT_COLUMNS, "id"))
-    rows = spark.read.schema(f"{value} bigint, id bigint, {STORED_FACT}").parquet(os.path.join(store, name))
     # A fact row determines its mart row, so distinct over both is one row per distinct fact row.
     both = list(dict.fromkeys(FACT_COLUMNS + MART_COLUMNS[name]))
-    return _current(spark, store, rows).select(*both).distinct().select(*MART_COLUMNS[name])
+    return _stored(spark, store, name).select(*both).distinct().select(*MART_COLUMNS[name])
+
+
+def one_of(column: Column, values: list) -> Column:
+    """Is the value among these, null included?  A filter that picks partitions."""
+    known = column.isin([v for v in values if v is not None])
+    return known | column.isNull() if None in values else known
+
+
+def write_partitions(rows: DataFrame, path: str, part: str) -> None:
+    """Replace the partitions that ``rows`` has; all others stay.  A set number of tasks creates the many small files."""
+    (rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, part)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+
+
+def _replace(spark: SparkSession, store: str, name: str, rows: DataFrame, requests: DataFrame, new: bool) -> set:
+    """Store ``rows`` in place of all earlier ones of their ``requests``; returns the days or months written."""
+    part = "day" if name == "daily_cases" else "month"
+    if part == "month":
+        rows = rows.withColumn("month", F.trunc("day", "month"))
+    touched = rows.select(part)
+    if not new:
+        earlier = _stored(spark, store, name)
+        touched = touched.union(earlier.join(F.broadcast(requests), "request_day", "left_semi").select(part))
+    # One short value a calendar day or month.
+    touched = [row[0] for row in touched.distinct().collect()]
+    if not new:
+        others = earlier.where(one_of(F.col(part), touched)).join(F.broadcast(requests), "request_day", "left_anti")
+        rows = rows.unionByName(others)
+    # Kept rows are read before their partitions are replaced.
+    write_partitions(checkpointed(rows), os.path.join(store, name), part)
+    return set(touched)
 
 
 def _mart(name: str, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -269,31 +300,32 @@ def store_weekday(fact: DataFrame, store: str) -> DataFrame:
 
 
 def load_fetches(spark: SparkSession, feed: DataFrame, store: str, dims: dict[str, DataFrame] | None = None,
-                 tables=("daily_cases", *MART_COLUMNS)) -> None:
+                 tables=("daily_cases", *MART_COLUMNS)) -> set:
     """Load fetches at least as new as those in the store: the fact and, with ``dims``, the marts.
 
     A store that holds only some of the ``tables`` is always loaded with the same ones.  The
-    fetches are recorded last, so a load that stops half-way is simply repeated.
+    fetches are recorded last, so a load that stops half-way is simply repeated.  Returns the days whose
+    fact rows changed.
     """
     loaded = loaded_fetches(spark, store).select("request_day", F.col("fetched_at").alias("_seen"))
     latest = latest_fetches(feed)
+    new = loaded.isEmpty()
     fresh = checkpointed(latest.join(F.broadcast(loaded), "request_day", "left")
                                .where(F.col("_seen").isNull() | (F.col("fetched_at") >= F.col("_seen")))
                                .select(*feed.columns))
+    if fresh.isEmpty() and not new:
+        return set()
     now = F.lit(datetime.now(timezone.utc)).alias("loaded_at")
-    fact = daily_cases_by_request(fresh).select("*", now)
-    if dims is None:
-        tables = ("daily_cases",)
-    elif len(tables) > 1:
-        fact = checkpointed(fact)
-    for name in tables:
-        path = os.path.join(store, name)
-        if name == "daily_cases":
-            write_days(fact, path)
-        else:
-            _mart(name, fact, dims).sortWithinPartitions("day").write.mode("append").parquet(path)
+    fact = checkpointed(daily_cases_by_request(fresh).select("*", now))
+    requests = fresh.select("request_day")
+    changed = set()
+    for name in ("daily_cases",) if dims is None else tables:
+        rows = fact if name == "daily_cases" else _mart(name, fact, dims)
+        written = _replace(spark, store, name, rows, requests, new)
+        changed = written if name == "daily_cases" else changed
     (fresh.select("request_day", "fetched_at", now).coalesce(1)
           .write.mode("append").parquet(os.path.join(store, "loads")))
+    return changed
 
 
 def load_daily_cases(spark: SparkSession, feed: DataFrame, store: str, days: list | None = None,

@@ -23,16 +23,24 @@ from pyspark.sql import functions as F
 from shoplens.plans import regional
 from shoplens.sources.tables import SCHEMAS
 
-WEEKDAY = "weekday_totals"
+DAY_TOTALS = "day_totals"
 
 
 def apply_feed_batch(spark: SparkSession, batch: DataFrame, store: str,
                      dims: dict[str, DataFrame] | None = None, weekday: bool = False) -> None:
     """Load one micro-batch of fetches into the store (fact, optional marts and weekday totals)."""
-    regional.load_fetches(spark, batch, store, dims)
-    if weekday:
-        regional.weekday_totals(regional.read_fact(spark, store)).write.mode("overwrite").parquet(
-            os.path.join(store, WEEKDAY))
+    changed = regional.load_fetches(spark, batch, store, dims)
+    if weekday and changed:
+        store_day_totals(spark, store, changed)
+
+
+def store_day_totals(spark: SparkSession, store: str, days: set) -> None:
+    """Sum up the new cases of the months that hold ``days``; only their part of the fact is read."""
+    months = [day and day.replace(day=1) for day in days]
+    month = F.trunc("day", "month")
+    totals = (regional.read_fact(spark, store).where(regional.one_of(month, months)).groupBy("day")
+              .agg(F.sum("local_cases").alias("local_cases")).withColumn("month", month))
+    regional.write_partitions(totals, os.path.join(store, DAY_TOTALS), "month")
 
 
 def run_feed_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -68,4 +76,6 @@ def stored_marts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stored_weekday_totals(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, WEEKDAY))
+    """New cases by weekday, from one stored total a day."""
+    totals = spark.read.schema("local_cases long, day date, month date").parquet(os.path.join(store, DAY_TOTALS))
+    return regional.weekday_totals(totals)
