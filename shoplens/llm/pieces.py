@@ -205,22 +205,40 @@ def _arrow_schema(df: DataFrame, drop: set[str]) -> list[str]:
     return [f"`{name}` {kind}" for name, kind in df.dtypes if name not in drop]
 
 
+def _spell(pieces: pa.ListArray, spelled: list[bytes]) -> pa.Array:
+    ids = pieces.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(pc.list_value_length(pieces).fill_null(0).to_numpy(zero_copy_only=False))
+    return pa.array([b"".join(map(spelled.__getitem__, ids[a:b].tolist()))[1:].decode(errors="replace")
+                     for a, b in zip([0, *ends], ends)], pa.string())
+
+
 def encode_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text_col: str = "text",
-                  alpha: float = 1.0) -> DataFrame:
-    """Add ``pieces`` (array of ids), drawn from all segmentations of the text by the row's key."""
+                  alpha: float = 1.0, decoded: str | None = None) -> DataFrame:
+    """Add ``pieces`` (array of ids), drawn from all segmentations of the text by the row's key.
+
+    ``decoded`` names a column for the text that the pieces spell; it may replace the text itself.
+    """
     docs = docs.drop("pieces", "_seed").withColumn("_seed", F.xxhash64(key)).withColumn(text_col, plain_text(text_col))
+    if decoded and decoded != text_col:
+        docs = docs.drop(decoded)
     model = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))
+    kept = [name for name in docs.columns if name not in ("_seed", decoded)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(*model.value, alpha)
+        lattice, spelled = Lattice(*model.value, alpha), model.value[0]
         for batch in batches:
-            seeds = batch.column("_seed").to_numpy().view(np.uint64)
-            pieces, offsets = lattice.encode(batch.column(text_col), seeds)
-            kept = batch.drop_columns(["_seed"])
-            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*kept.columns, column], [*kept.schema.names, "pieces"])
+            # Small blocks go back as they are done, so a worker never holds the pieces of a whole batch.
+            for low, high in blocks(utf8(batch.column(text_col))[1], BLOCK_BYTES):
+                part = batch.slice(low, high - low)
+                pieces, offsets = lattice.encode(part.column(text_col), part.column("_seed").to_numpy().view(np.uint64))
+                added = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32()))]
+                if decoded:
+                    added.append(_spell(added[0], spelled))
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *added],
+                                                 [*kept, "pieces", *([decoded] if decoded else [])])
 
-    return docs.mapInArrow(encode, ", ".join([*_arrow_schema(docs, {"_seed"}), "pieces array<int>"]))
+    more = ["pieces array<int>", *([f"`{decoded}` string"] if decoded else [])]
+    return docs.mapInArrow(encode, ", ".join([*_arrow_schema(docs, {"_seed", decoded}), *more]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, name: str = "decoded") -> DataFrame:
@@ -229,14 +247,9 @@ def decode_pieces(encoded: DataFrame, model_file: str, name: str = "decoded") ->
     model = encoded.sparkSession.sparkContext.broadcast(read_pieces(model_file)[0])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = model.value
         for batch in batches:
-            column = batch.column("pieces")
-            ids = column.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
-            texts = [b"".join(map(spelled.__getitem__, ids[a:b].tolist()))[1:].decode(errors="replace")
-                     for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
+            texts = _spell(batch.column("pieces"), model.value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, name])
 
     return encoded.mapInArrow(decode, ", ".join([*_arrow_schema(encoded, set()), f"`{name}` string"]))
 
@@ -245,6 +258,5 @@ def piece_ids_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Sampled piece ids of every document, and whether they decode to the very same text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          (F.col("decoded") == F.col("text")).alias("lossless"))
+    return encode_pieces(docs, model, decoded="decoded").select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.col("text")).alias("lossless"))
