@@ -137,73 +137,60 @@ def rank_products(guest_mart: DataFrame, k: int = 10) -> DataFrame:
                       "product_rating", "review_count", "score")
 
 
+def _read_heads(heads: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The products from place ``first`` to ``last`` of each head's subcategory, joined by explicit places."""
+    places = heads.withColumn("pos", F.explode(F.sequence("first", "last"))).drop("first", "last")
+    return places.join(ranked, ["category1", "category2", "pos"])
+
+
 def recommend_products(reviews: DataFrame, products: DataFrame, guest_mart: DataFrame,
                        k: int = 10, top_categories: DataFrame | None = None) -> DataFrame:
     """Per customer, ``k`` unreviewed products from their top subcategories.
 
     Emitting every product of every recommended subcategory for every customer
-    grows as customers times products.  Instead each (customer, subcategory)
-    pair takes only the head of that subcategory's ranked list that can still
-    matter: ``k`` products, plus the products the customer already reviewed
-    there, plus the products it shares with the customer's better-ranked
-    subcategories (those are claimed by the better category).  Beyond that head
-    at least ``k`` eligible products of the same subcategory outrank every
-    other product, so the result is exact.  The head is joined by explicit rank
-    numbers (an equi-join), and every intermediate grows with the customers'
-    own categories and reviews, never with customers times catalog size.
+    grows as customers times products.  Instead, each subcategory's ranked list is
+    read from the top: ``k`` products and as many more as the customer reviewed
+    there.  A list is read on, twice as far each time, only while its next product
+    could still enter the customer's ``k`` best.  So the result is exact, and a
+    product that belongs to a better-ranked subcategory costs one place and no more.
     """
     cats = top_categories if top_categories is not None else recommend_categories(reviews, products, k)
     # Both inputs feed several joins below; cut their lineage once instead of recomputing it per join.
     cats = checkpointed(cats.select("user_id", "category1", "category2", F.col("rank").alias("cat_rank")))
     scored = checkpointed(product_scores(guest_mart))
-
-    membership = scored.select("product_id", "category1", "category2")
+    pair, user_pair = ["category1", "category2"], ["user_id", "category1", "category2"]
+    membership = scored.select("product_id", *pair)
     multi = membership.groupBy("product_id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    shared_members = membership.join(multi.select("product_id"), "product_id", "left_semi")
-    a, b = shared_members.alias("a"), shared_members.alias("b")
-    shared = (a.join(b, "product_id")
-               .where((F.col("a.category1") != F.col("b.category1")) | (F.col("a.category2") != F.col("b.category2")))
-               .groupBy(F.col("a.category1").alias("category1"), F.col("a.category2").alias("category2"),
-                        F.col("b.category1").alias("other1"), F.col("b.category2").alias("other2"))
-               .agg(F.count("*").alias("_shared")))
-    # Pairs of one customer's own top-k categories: at most k*(k-1)/2 per customer.
-    better = (cats.alias("c").join(cats.alias("o"), "user_id")
-                  .where(F.col("o.cat_rank") < F.col("c.cat_rank"))
-                  .select("user_id", F.col("c.category1").alias("category1"), F.col("c.category2").alias("category2"),
-                          F.col("o.category1").alias("other1"), F.col("o.category2").alias("other2")))
-    claimed_per_cat = (better.join(shared, ["category1", "category2", "other1", "other2"])
-                             .groupBy("user_id", "category1", "category2").agg(F.sum("_shared").alias("_e")))
+    shared = membership.join(multi.select("product_id"), "product_id", "left_semi")
     reviewed = (reviews.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
                        .select("user_id", "product_id").distinct())
-    reviewed_per_cat = (reviewed.join(membership, "product_id")
-                                .groupBy("user_id", "category1", "category2").agg(F.count("*").alias("_d")))
-    needs = checkpointed(
-        cats.join(reviewed_per_cat, ["user_id", "category1", "category2"], "left")
-                 .join(claimed_per_cat, ["user_id", "category1", "category2"], "left")
-                 .withColumn("_need", (F.lit(k) + F.coalesce("_d", F.lit(0)) + F.coalesce("_e", F.lit(0))).cast("int")))
-    heads = needs.select("user_id", "category1", "category2", "cat_rank",
-                         F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("pos"))
-    # No head reaches past the longest one, so each subcategory's ranking stops there: a
-    # literal row-number limit is applied per task before the shuffle, even for a subcategory
-    # holding a large share of the catalog.  Within one subcategory the final order is
-    # score desc, product_id asc.
-    longest = needs.agg(F.max("_need")).first()[0] or k
-    ranked = first_n(scored, ["category1", "category2"], [F.col("score").desc(), F.col("product_id").asc()],
-                     int(longest), rank_col="pos")
-    cands = (heads.join(ranked, ["category1", "category2", "pos"], "inner")
-                  .join(reviewed, ["user_id", "product_id"], "left_anti"))
-    # A candidate listed in several of the customer's categories belongs to the best-ranked one.
-    claims = (cands.select("user_id", "product_id").distinct()
-                   .join(shared_members, "product_id")
-                   .join(cats, ["user_id", "category1", "category2"])
-                   .groupBy("user_id", "product_id").agg(F.min("cat_rank").alias("_best")))
-    owned = (cands.join(claims, ["user_id", "product_id"], "left")
-                  .where(F.col("_best").isNull() | (F.col("cat_rank") <= F.col("_best"))))
-    best = keep_first(owned, ["user_id", "product_id"], [F.col("cat_rank").asc()])
-    top = first_n(best, ["user_id"], [F.col("score").desc(), F.col("cat_rank").asc(),
-                                     F.col("product_id").asc()], k)
-    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "product_id",
-                      "category1", "category2", "score")
+    reviewed_there = reviewed.join(membership, "product_id").groupBy(*user_pair).agg(F.count("*").cast("int").alias("_d"))
+    heads = checkpointed(cats.join(reviewed_there, user_pair, "left").select(
+        *user_pair, "cat_rank", F.lit(1).alias("first"), (F.lit(k) + F.coalesce("_d", F.lit(0))).alias("last")))
+    best = None
+    while (longest := heads.agg(F.max("last")).first()[0]) is not None:
+        # No list is ranked past the longest head: this limit holds in every task before the shuffle, even for
+        # a subcategory with a large share of the catalog.
+        ranked = first_n(scored, pair, [F.col("score").desc(), F.col("product_id").asc()], longest, rank_col="pos")
+        found = _read_heads(heads, ranked).join(reviewed, ["user_id", "product_id"], "left_anti")
+        # A product listed in several of the customer's subcategories belongs to the best-ranked one.
+        owners = (found.select("user_id", "product_id").join(shared, "product_id").join(cats, user_pair)
+                       .groupBy("user_id", "product_id").agg(F.min("cat_rank").alias("_owner")))
+        found = (found.join(owners, ["user_id", "product_id"], "left")
+                      .where(F.col("_owner").isNull() | (F.col("cat_rank") == F.col("_owner")))
+                      .select("user_id", "product_id", *pair, "score", "cat_rank"))
+        order = [F.col("score").desc(), F.col("cat_rank").asc(), F.col("product_id").asc()]
+        best = checkpointed(first_n(found if best is None else best.drop("rank").unionByName(found), ["user_id"], order, k))
+        weakest = best.where(F.col("rank") == k).select("user_id", F.col("score").alias("_weakest"))
+        # A list that ended before its head has no product at the head's last place, and is not read on.
+        reached = heads.join(ranked.select(*pair, F.col("pos").alias("last"), "score"), [*pair, "last"])
+        heads = checkpointed(reached.join(weakest, "user_id", "left")
+                             .where(F.col("_weakest").isNull() | (F.col("score") >= F.col("_weakest")))
+                             .select(*user_pair, "cat_rank", (F.col("last") + 1).alias("first"), (2 * F.col("last")).alias("last")))
+    if best is None:
+        return reviews.sparkSession.createDataFrame(
+            [], "user_id string, rank int, product_id long, category1 string, category2 string, score double")
+    return best.select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "category1", "category2", "score")
 
 
 # ---------------------------------------------------------------------------

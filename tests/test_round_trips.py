@@ -129,6 +129,9 @@ def test_jdbc_replace_append_and_read_back(spark):
     jdbc.append_table(df.where("product_id = 1").withColumn("day", F.lit(dt.date(2024, 1, 3))), url, "t", drv)
     rows = jdbc.read_query(spark, url, 'SELECT "name" FROM t WHERE "day" = DATE(\'2024-01-03\')', drv).collect()
     assert [r[0] for r in rows] == ["a"]
+    long = df.withColumn("name", F.repeat("name", 5000))
+    jdbc.append_new_days(long, url, "long", driver=drv)
+    assert sorted(r.name for r in jdbc.read_table(spark, url, "long", driver=drv).collect()) == ["a" * 5000, "b" * 5000]
 
 
 def test_feed_stream_restart_equals_batch(spark, data_root, scratch):

@@ -166,3 +166,25 @@ def test_long_stopword_lists_leave_each_text_its_own_tokens(spark):
                                     "product_id long, rating int, position int, content string").repartition(6)
     got = {r.content: r.tokens for r in corpus.prepared_texts(reviews, stop).collect()}
     assert got == {text(i): [word(30_000 + i), word(40_000 + i), word(30_000 + i)] for i in range(400)}
+
+
+def test_overlapping_subcategories_are_not_read_to_their_ends(spark, monkeypatch):
+    # Twin subcategories with the same 600 products, one more with half of them, and 40 customers who like all three.
+    listed = [(p, c, "x", 1.0 + p % 9 / 2, 10 + p % 83) for p in range(600) for c in ("a", "b", "c") if c != "c" or p % 2]
+    mart = spark.createDataFrame(listed, "product_id long, category1 string, category2 string, product_rating double, review_count int")
+    cats = spark.createDataFrame([(f"u{u}", c, "x", i + 1) for u in range(40) for i, c in enumerate("abc")],
+                                 "user_id string, category1 string, category2 string, rank int")
+    seen = spark.createDataFrame([(f"u{u}", p) for u in range(40) for p in range(u, 600, 40)], "user_id string, product_id long")
+    read, original = [], recommend._read_heads
+    monkeypatch.setattr(recommend, "_read_heads", lambda heads, ranked: (
+        read.append(heads.selectExpr("sum(last - first + 1)").first()[0]), original(heads, ranked))[1])
+    got = recommend.recommend_products(seen, None, mart, 10, cats).collect()
+
+    means = {c: sum(r[3] for r in listed if r[1] == c) / sum(r[1] == c for r in listed) for c in "abc"}
+    scores = sorted(((-(n * r + r * means["a"]), p) for p, c, _, r, n in listed if c == "a"))
+    for u in range(40):
+        want = [p for _, p in scores if p % 40 != u][:10]
+        mine = sorted((r.rank, r.product_id, r.category1) for r in got if r.user_id == f"u{u}")
+        assert [p for _, p, _ in mine] == want and {c for _, _, c in mine} == {"a"}
+    # Ten products and the fifteen reviewed ones for each list, a few lists twice as many.
+    assert sum(read) <= 40 * 3 * 25 * 3
