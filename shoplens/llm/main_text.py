@@ -27,31 +27,34 @@ from pyspark.sql import functions as F
 from shoplens.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object".split())
 # Elements that are never part of an article's text.
 SKIP = RAW | frozenset("head nav header footer aside form button select menu dialog".split())
 BLOCK = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead
 tr ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose class, id or role can mark them as furniture; a heading called "search" is still a heading.
+CONTAINERS = BLOCK - HEADINGS - set("p pre blockquote html".split())
 # Opening one of these ends an open element of the second set.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}} | {tag: {"p"} for tag in BLOCK - set("li dt dd tr td th".split())}
 # Whole class, id or role names that mark page furniture and reader comments, with the usual places and parts.
 FURNITURE = re.compile(r"""(?ix) (?<!\S) (?: (?: top | bottom | main | site | page | post | entry | global | primary | secondary | left
     | right | sub | mobile | user | reader | wp | js )[_-] )*
-    (?: ad | ads | advert\w* | adsense | sponsor\w* | promo\w* | banner
-    | nav\w* | menu\w* | breadcrumbs? | header | masthead | footer | sidebar | side | aside | complementary | related
-    | recommend\w* | widget\w* | cookies? | consent | notice\w* | alert | popup | modal | newsletter | subscribe\w*
+    (?: ad | ads | adverts? | advertis(?:ing|ements?) | adsense | sponsor(?:s|ed)? | promos? | promotions? | banner
+    | nav | navbar | navigation | menu | menus | menubar | breadcrumbs? | header | masthead | footer | sidebar | side | aside | complementary | related
+    | recommend(?:ed|ations?)? | widgets? | cookies? | consent | notices? | alert | popup | modal | newsletter | subscribe
     | signup | login | share | sharing | social | comments? | commentlist | disqus | respond | replies | search
+    | (?: reader | user | visitor | customer )[_-](?: reviews? | opinions | feedback | letters )
     | pagination | pager | contentinfo )
     (?: [_-] (?: ads? | area | articles | banner | bar | block | box | buttons? | consent | container | content | form | icons? | inner | items?
     | left | links? | list | menu | nav | navigation | notice | panel | popup | posts? | right | section | slot | thread | top | bottom | unit
     | widget | wrap | wrapper | \d+ ) )* (?!\S)""")
 REMARKS = re.compile(r"(?i)(?<![^\s_-])(?:comments?|commentlist|disqus|respond|replies)(?![^\s_-])")
-# Comments, then tags with quoted attribute values, then a stray end of either.
+# Comments, then tags with quoted attribute values.  A tag's name and attributes are read once, without going back.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>
-    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.X)
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.X)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -72,9 +75,9 @@ class Node:
 def parse(page: str) -> Node:
     """The page's element tree; unclosed and stray tags are mended as browsers do in the common cases."""
     root = node = Node("html", None, False)
-    position, size = 0, len(page)
+    position, size, last = 0, len(page), page.rfind(">")
     while position < size:
-        found = MARKUP.search(page, position)
+        found = MARKUP.search(page, position) if position <= last else None
         text = page[position:found.start() if found else size]
         if text:
             node.parts.append(html.unescape(text))
@@ -94,8 +97,11 @@ def parse(page: str) -> Node:
                 node = open_node.parent
             continue
         if tag in VOID:
-            node.parts.append("\n" if tag == "hr" else " " if tag in ("br", "wbr") else "")
-            node.tags += 1
+            if tag == "hr":
+                node.parts.append(Node(tag, node, False))
+            else:
+                node.parts.append(" " if tag in ("br", "wbr") else "")
+                node.tags += 1
             continue
         if tag in ("html", "body") and node.parent is None and tag == "html":
             continue
@@ -109,8 +115,7 @@ def parse(page: str) -> Node:
                 break
             above = above.parent
         marks = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(found[3])) if found[3] else ""
-        child = Node(tag, node, tag in SKIP or bool(marks and tag not in ("body", "article", "main")
-                                                    and FURNITURE.search(marks)))
+        child = Node(tag, node, tag in SKIP or bool(marks and tag in CONTAINERS - {"article", "main"} and FURNITURE.search(marks)))
         child.aside |= child.skip and REMARKS.search(marks) is not None
         node.parts.append(child)
         if tag in RAW:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +24,30 @@ from shoplens.sources.tables import read_table
 
 # How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space (as the pattern means it) in runs so long that looking ahead from each character exhausts the stack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 # Lengths that share one running sum; the sums of whole steps are few.
 STEP = 1024
 
 
+def token_counter(merges: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[str], int]:
+    """A function that tells how many tokens a text has."""
+    import tiktoken
+    encode = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+    encode_space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={}).encode_ordinary
+
+    def count(text: str) -> int:
+        total = start = 0
+        for run in LONG_SPACE.finditer(text):
+            # The pattern leaves the last character before a word to that word.
+            end = run.end() - (run.end() < len(text))
+            total += len(encode(text[start:run.start()])) + len(encode_space(text[run.start():end]))
+            start = end
+        return total + len(encode(text[start:]))
+
+    return count
+
+
 def length_histogram(docs: DataFrame, rank_file: str, text_col: str = "text",
                      pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Documents per encoded length: n_tokens, docs.  ``rank_file`` is a byte-pair rank file (.tiktoken)."""
@@ -34,11 +55,10 @@ def length_histogram(docs: DataFrame, rank_file: str, text_col: str = "text",
         ranks = docs.sparkSession.sparkContext.broadcast(fh.read())
 
     def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+        count = token_counter(merges, pattern)
         for batch in batches:
-            counts = batch["text"].fillna("").map(lambda text: len(encoding.encode_ordinary(text))).value_counts()
+            counts = batch["text"].fillna("").map(count).value_counts()
             yield pd.DataFrame({"n_tokens": counts.index.astype("int64"), "docs": counts.to_numpy("int64")})
 
     partial = docs.select(F.col(text_col).alias("text")).mapInPandas(lengths, "n_tokens long, docs long")

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from shoplens.llm.main_text import extract_main_text, main_text
@@ -59,3 +61,24 @@ def test_keeps_columns_and_counts_code_points(spark):
     assert got.columns == ["page_id", "url", "text", "n_chars"]
     assert [(r.page_id, r.n_chars) for r in got.orderBy("page_id").collect()] == [(1, 20), (2, 0), (2, 0)]
     assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+LONG = "A sentence of the article, long enough to count as text and without any links. " * 4
+
+
+@pytest.mark.parametrize("inner,want", [
+    ('<h2 id="search">Search</h2>', "Search"), ('<h2 id="navigation">Navigation</h2>', "Navigation"),
+    ('<p class="navy">Blue</p>', "Blue"), ('<p>one<hr>two</p>', "one\ntwo"), ("<p>so <math><mi>x</mi></math> is</p>", "so x is"),
+    ('<span class="share">shared</span>', "shared"),
+    ('<div class="reader-reviews"><p>Great!</p></div>', ""), ('<div class="navigation"><p>Home</p></div>', ""),
+    ('<div class="ad-slot">Buy</div>', "")])
+def test_only_furniture_is_left_out(inner, want):
+    page = f"<html><body><main><h1>Title</h1><p>{LONG}</p>{inner}<p>{LONG}</p></main></body></html>"
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), *filter(None, want.split("\n")), LONG.strip()]
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for page in ("<a " * 100_000, "<b>" * 100_000, "<p>x" * 100_000, '<a "' * 100_000, "<a " * 100_000 + ">x"):
+        main_text(page)
+    assert time.process_time() - start < 20

@@ -1,9 +1,11 @@
+import base64
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.token_counts import context_limits, length_histogram, token_lengths_job, totals_at
+from shoplens.llm.token_counts import (SPLIT_PATTERN, context_limits, length_histogram, token_counter, token_lengths_job,
+                                       totals_at)
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 TEXTS = ["", None, "one", "one two three", "one two three", "é ü ß 漢字", "x" * 5000, "word " * 3000]
@@ -38,3 +40,15 @@ def test_empty_table(spark):
 def test_job_counts_every_document(spark, data_root):
     got = token_lengths_job(spark, f"{data_root}/sf0.001")
     assert got.agg(F.sum("docs")).first()[0] == spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").count()
+
+
+def test_very_long_white_space_counts_as_before():
+    with open(RANKS, "rb") as fh:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, fh.read().splitlines())}
+    import tiktoken
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+    count = token_counter(merges)
+    for run in (" " * 12_000, "\n" * 11_000, " \n" * 6_000, "\t" * 10_000 + " ", "\n" * 10_000 + "\x1c" + " " * 10_001):
+        for text in (run, "a" + run, run + "b", f"one{run}two {run}!", f"{run}x{run}"):
+            assert count(text) == len(plain(text)), (run[:3], text[:3])
+    assert count("a" + " " * 1_000_000 + "b") > 1
