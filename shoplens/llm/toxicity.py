@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segments of token log-odds.
 
 Training compares how many toxic and how many harmless documents hold a word or a word's
-beginning (4 to 8 bytes, so that inflected forms count together).  A Dirichlet prior in
+beginning (4 to 8 bytes, so that inflected forms count together).  In scripts that set no spaces between
+words, every character begins a word, so overlapping pairs of characters are compared.  A Dirichlet prior in
 proportion to the whole sample keeps rare words from scoring by chance; terms whose log-odds
 are not clearly above zero are left out.
 
@@ -60,6 +61,9 @@ def _terms(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         spaced = np.full(int(inner[-1]) + high - low + 8, 0x20, dtype=np.uint8)
         spaced[np.arange(inner[-1]) + np.repeat(np.arange(high - low), np.diff(inner))] = _LETTER[data[offsets[low]:offsets[high]]]
         starts, ends = word_spans(spaced)
+        # Characters of three bytes and more, but for the block of quotes and dashes, are those of such scripts.
+        wide = np.union1d(starts, np.flatnonzero((spaced >= 0xE0) & (spaced != 0xE2)))
+        starts, ends = wide, ends[np.searchsorted(starts, wide, side="right") - 1]
         eight = np.ndarray((len(spaced) - 7,), dtype="<u8", buffer=spaced, strides=(1,))[starts]
         keys = np.empty((len(starts), len(PREFIXES)), dtype=np.uint64)
         for column, size in enumerate(PREFIXES):

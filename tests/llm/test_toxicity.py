@@ -65,3 +65,17 @@ def test_job_on_held_out_labels(spark, data_root):
     assert hits / sum(r.toxic for r in rows) > 0.85 and hits / sum(r.predicted for r in rows) > 0.75
     assert spark.range(100).where(held_out("id") == F.expr("crc32(cast(cast(id as string) as binary)) % 4 = 2")).count() == 100
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
+
+
+def test_finds_passages_in_texts_without_spaces(spark):
+    # Made-up strings of common characters; toxic ones hold an invented insult far from any space.
+    draw, rows = random.Random(7), []
+    for i in range(900):
+        text = [chr(0x4E00 + int(draw.paretovariate(0.7)) % 900) for _ in range(draw.randrange(40, 160))]
+        for _ in range(3 * (i % 5 == 0)):
+            text.insert(draw.randrange(20, len(text)), draw.choice(["齉龘", "龘靐"]))
+        rows.append((i, "".join(text), int(i % 5 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:600]], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in score(docs, train(docs, labels)).collect()}
+    assert sum((got[i] >= 0.3) == bool(toxic) for i, _, toxic in rows[600:]) >= 295
