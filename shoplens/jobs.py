@@ -41,6 +41,7 @@ JOBS = {
     "vaccination_mart": regional.vaccination_mart_job,
     "facility_mart": regional.facility_mart_job,
     "case_factor_correlation": regional.case_factor_correlation_job,
+    "unreported_cases": regional.unreported_cases_job,
     "weekday_totals": regional.weekday_totals_job,
     "weekday_running_totals": regional.weekday_running_totals_job,
     "latest_snapshot": regional.latest_snapshot_job,
@@ -86,6 +87,7 @@ JOBS = {
     "extract_reviews": pages.extract_reviews_job,
     "flat_reviews_from_pages": pages.flat_reviews_from_pages_job,
     "plan_review_pages": pages.plan_review_pages_job,
+    "missing_shop_pages": pages.missing_shop_pages_job,
     "page_extraction_load": pages.page_extraction_load_job,
     "export_sample_by_category": exports.export_sample_by_category_job,
     "database_mart_export": exports.database_mart_export_job,

@@ -158,6 +158,22 @@ def factor_correlations(marts: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count("*").alias("n"), F.when(varies, within).alias("correlation")))
 
 
+def unreported_cases(fact: DataFrame) -> DataFrame:
+    """Days on which confirmed cases rose by more or less than the new cases reported since the last known day.
+
+    Missing days and unreadable counts show up as positive differences, corrections and double reports as negative ones.
+    """
+    days = (fact.where(F.col("region").isNotNull() & F.col("day").isNotNull()).groupBy("region", "day")
+                .agg(F.max("confirmed").alias("confirmed"), F.max("local_cases").alias("local_cases")))
+    in_order = Window.partitionBy("region").orderBy("day")
+    # The sum up to each day also covers days without a readable number of confirmed cases.
+    upto = days.withColumn("upto", F.coalesce(F.sum("local_cases").over(in_order), F.lit(0))).where("confirmed is not null")
+    rises = upto.select("region", "day", F.lag("day").over(in_order).alias("from_day"),
+                        (F.col("confirmed") - F.lag("confirmed").over(in_order)).alias("rise"),
+                        (F.col("upto") - F.lag("upto").over(in_order)).alias("reported"))
+    return rises.withColumn("unreported", F.col("rise") - F.col("reported")).where("from_day is not null and unreported <> 0")
+
+
 def weekday_totals(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(weekday_name("day").alias("weekday"))
                 .agg(F.coalesce(F.sum("local_cases"), F.lit(0)).cast("long").alias("local_cases")))
@@ -438,6 +454,10 @@ def case_factor_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame
         "facility": facility_mart(fact, regions, dims["facility_counts"]).withColumnRenamed("facility_rate", "value")})
 
 
+def unreported_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unreported_cases(_fact(spark, data_dir))
+
+
 def weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_totals(_fact(spark, data_dir))
 
