@@ -71,6 +71,7 @@ JOBS = {
     "rating_corpus_prep": corpus.rating_corpus_prep_job,
     "class_distribution": corpus.class_distribution_job,
     "top_words": words.top_words_job,
+    "telling_words": words.telling_words_job,
     "approx_top_words": words.approx_top_words_job,
     "word_trends": words.word_trends_job,
     "row_counts": quality.row_counts_job,

@@ -43,6 +43,29 @@ def top_words(text_mart: DataFrame, stopwords: DataFrame, k: int = 20,
     return top.select(*groups, F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
+def telling_words(text_mart: DataFrame, stopwords: DataFrame, k: int = 20) -> DataFrame:
+    """Per subcategory, the ``k`` words that set bad reviews apart from good ones, and the reverse.
+
+    A word's lead is the share of a side's reviews that hold it minus the other side's share.  Five stars are good,
+    one to three bad.  Leads are compared as whole numbers, so equal ones tie exactly.
+    """
+    groups = ["category1", "category2"]
+    good, bad = F.count_if(F.col("good")), F.count_if(~F.col("good"))
+    rows = text_mart.where(F.col("rating").isin(1, 2, 3, 5)).withColumn("good", F.col("rating") == 5)
+    sizes = (rows.groupBy(*groups).agg(good.alias("good_rows"), bad.alias("bad_rows"))
+                 .where("good_rows > 0 and bad_rows > 0"))
+    words = rows.select(*groups, "good", F.explode(F.array_distinct(hangul_words("content"))).alias("word"))
+    held = words.where(F.char_length("word") >= 2).groupBy(*groups, "word").agg(good.alias("n_good"), bad.alias("n_bad"))
+    held = held.join(bounded_broadcast(stopword_set(stopwords)), "word", "left_anti").join(bounded_broadcast(sizes), groups)
+    ahead = F.col("n_good") * F.col("bad_rows") - F.col("n_bad") * F.col("good_rows")
+    lead = F.col("n_good") / F.col("good_rows") - F.col("n_bad") / F.col("bad_rows")
+    sides = held.where(ahead != 0).select(
+        *groups, "word", F.when(ahead > 0, "good").otherwise("bad").alias("side"), F.abs(ahead).alias("ahead"), F.abs(lead).alias("lead"),
+        F.when(ahead > 0, F.col("n_good")).otherwise(F.col("n_bad")).alias("n_rows"))
+    top = first_n(sides, [*groups, "side"], [F.desc("ahead"), F.asc("word")], k)
+    return top.select(*groups, "side", F.col("rank").cast("int").alias("rank"), "word", "n_rows", "lead")
+
+
 def approx_top_words(reviews: DataFrame, stopwords: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent words per top category.
 
@@ -71,11 +94,18 @@ def word_trends(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
-def top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _text_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans.warehouse import product_dim, review_fact, review_text_mart
     dim = product_dim(read_table(spark, data_dir, "products"))
-    mart = review_text_mart(review_fact(read_table(spark, data_dir, "reviews"), dim, with_ids=False))
-    return top_words(mart, read_table(spark, data_dir, "stopword_lists"))
+    return review_text_mart(review_fact(read_table(spark, data_dir, "reviews"), dim, with_ids=False))
+
+
+def top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_words(_text_mart(spark, data_dir), read_table(spark, data_dir, "stopword_lists"))
+
+
+def telling_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telling_words(_text_mart(spark, data_dir), read_table(spark, data_dir, "stopword_lists"))
 
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
