@@ -6,16 +6,16 @@ as a tile, again and again until no run of that length is left.  The share of an
 words under tiles is its coverage, whatever their order, so a passage with its sentences
 moved around is still caught.  Runs are found by rolling hashes of their words.
 
-Words are compared in lower case (A to Z only).  Items shorter than ``MIN_MATCH`` words are
-found only as a whole.  Null and empty texts match nothing.  Repeated items are reported each.
+Words are compared in lower case (A to Z only).  An item shorter than ``MIN_MATCH`` words, such as
+"yes", says nothing inside a longer text: it is found only where it is a document's whole text.  Null and
+empty texts match nothing.  Repeated documents and repeated items are reported each.
 
 The benchmark is read in blocks of ``ITEM_BLOCK`` items; every block meets all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,46 +29,69 @@ from shoplens.sources.tables import read_table
 MIN_MATCH = 5
 COVERAGE = 0.5
 ITEM_BLOCK = 20_000
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def common_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Longest runs of equal words, as (length, start in a, start in b), from ``least`` words on."""
-    if min(len(a), len(b)) < least:
-        return []
-    x, _ = windows(a, np.array([0, len(a)]), least)
-    y, _ = windows(b, np.array([0, len(b)]), least)
-    order = np.argsort(y, kind="stable")
-    low, high = np.searchsorted(y[order], x, "left"), np.searchsorted(y[order], x, "right")
-    times = high - low
-    first = np.repeat(np.arange(len(x)), times)
-    second = order[np.arange(len(first)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)]
-    # Seeds on one diagonal, one word apart, are parts of the same run.
-    by = np.lexsort((first, first - second))
-    first, second = first[by], second[by]
-    if not len(first):
-        return []
-    new = np.r_[True, (np.diff(first) != 1) | (np.diff(second) != 1)]
-    starts = np.flatnonzero(new)
-    lengths = np.diff(np.append(starts, len(first))) + least - 1
-    return list(zip(lengths.tolist(), first[starts].tolist(), second[starts].tolist()))
+def _rolling(words: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """Hashes of the runs of a given length that start at given places, each found in constant time."""
+    power = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), BASE)])
+    back = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), np.uint64(pow(int(BASE), -1, 1 << 64)))])
+    sums = np.r_[np.uint64(0), np.cumsum(words * power[:-1])]
+    return lambda starts, size: (sums[starts + size] - sums[starts]) * back[starts]
+
+
+def _still_free(starts: np.ndarray, room: np.ndarray, taken: list[int], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starting places outside the tiles taken, and how many free words follow from each."""
+    taken = np.sort(np.array(taken))
+    at = np.searchsorted(taken, starts, side="right")
+    free = starts >= np.r_[-size, taken][at] + size
+    room = np.minimum(room, np.r_[taken, np.iinfo(np.int64).max][at] - starts)
+    return starts[free], room[free]
 
 
 def tiles(a: np.ndarray, b: np.ndarray, least: int = MIN_MATCH) -> list[tuple[int, int, int]]:
-    """Greedy tiling of two word sequences: (length, start in a, start in b), longest first."""
-    heap = [(-n, i, j) for n, i, j in common_runs(a, b, least)]
-    heapify(heap)
-    in_a, in_b, found = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool), []
-    while heap:
-        n, i, j = heappop(heap)
-        free = ~(in_a[i:i - n] | in_b[j:j - n])
-        if free.all():
-            in_a[i:i - n] = in_b[j:j - n] = True
-            found.append((-n, i, j))
-            continue
-        edge = np.flatnonzero(np.diff(np.r_[False, free, False].astype(np.int8)))
-        for low, high in zip(edge[::2].tolist(), edge[1::2].tolist()):
-            if high - low >= least:
-                heappush(heap, (low - high, i + low, j + low))
+    """Greedy tiling of two word sequences: (length, start in a, start in b), longest first, then by start.
+
+    Memory grows with the sum of both lengths, also where one word fills them.
+    """
+    if min(len(a), len(b)) < least:
+        return []
+    hash_a, hash_b = _rolling(a), _rolling(b)
+    x, y = np.arange(len(a) - least + 1), np.arange(len(b) - least + 1)
+    seeds_a, seeds_b = hash_a(x, least), hash_b(y, least)
+    x, y = x[np.isin(seeds_a, seeds_b)], y[np.isin(seeds_b, seeds_a)]
+    room_x, room_y = len(a) - x, len(b) - y
+
+    def common(size: int) -> tuple[np.ndarray, ...]:
+        """Free runs of this length in a that b has too, with their hashes; all free runs of b, ordered by hash."""
+        i, j = x[room_x >= size], y[room_y >= size]
+        p, q = hash_a(i, size), hash_b(j, size)
+        both, order = np.isin(p, q), np.argsort(q, kind="stable")
+        return i[both], p[both], j[order], q[order]
+
+    found, longest = [], min(len(a), len(b))
+    while longest >= least and len(common(least)[0]):
+        size, above = least, longest + 1
+        while above - size > 1:
+            middle = min(2 * size, (size + above) // 2)
+            size, above = (middle, above) if len(common(middle)[0]) else (size, middle)
+        i, p, j, q = common(size)
+        taken, following, marked, end = np.zeros(len(b), dtype=bool), {}, [], 0
+        for start, low, high in zip(i.tolist(), np.searchsorted(q, p, "left").tolist(), np.searchsorted(q, p, "right").tolist()):
+            if start < end:
+                continue
+            k = following.get(low, low)
+            while k < high and (taken[j[k]] or taken[j[k] + size - 1]):
+                k += 1
+            following[low] = k
+            if k < high:
+                taken[j[k]:j[k] + size] = True
+                marked.append((size, start, int(j[k])))
+                end = start + size
+        found += marked
+        x, room_x = _still_free(x, room_x, [s for _, s, _ in marked], size)
+        y, room_y = _still_free(y, room_y, [s for _, _, s in marked], size)
+        longest = size - 1
     return found
 
 
@@ -77,34 +100,33 @@ def _compare(items: pd.DataFrame, least: int, coverage: float):
     for at, found, offsets in hash_texts(items["text"], lower=True):
         for i in range(len(offsets) - 1):
             words[at + i] = found[offsets[i]:offsets[i + 1]]
-    seeds, owner = {}, {}
+    whole, seeds, owner = {}, [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
     for i, w in enumerate(words):
-        if len(w):
-            size = min(least, len(w))
-            runs = np.unique(windows(w, np.array([0, len(w)]), size)[0])
-            seeds.setdefault(size, []).append(runs)
-            owner.setdefault(size, []).append(np.full(len(runs), i))
-    index = {}
-    for size in seeds:
-        key, item = np.concatenate(seeds[size]), np.concatenate(owner[size])
-        order = np.argsort(key, kind="stable")
-        quick = np.zeros(1 << 22, dtype=bool)
-        quick[key >> np.uint64(42)] = True
-        index[size] = key[order], item[order], quick
+        if len(w) >= least:
+            seeds.append(np.unique(windows(w, np.array([0, len(w)]), least)[0]))
+            owner.append(np.full(len(seeds[-1]), i))
+        elif len(w):
+            whole.setdefault(w.tobytes(), []).append(i)
+    key, item = np.concatenate(seeds), np.concatenate(owner)
+    order = np.argsort(key, kind="stable")
+    key, item = key[order], item[order]
+    quick = np.zeros(1 << 22, dtype=bool)
+    quick[key >> np.uint64(42)] = True
     ids = items["item_id"].to_numpy()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             doc_ids, rows = batch["doc_id"].to_numpy(), []
             for at, found, offsets in hash_texts(batch["text"], lower=True):
+                runs, ends = windows(found, offsets, least)
+                hit = np.flatnonzero(quick[runs >> np.uint64(42)])
+                low, high = np.searchsorted(key, runs[hit], "left"), np.searchsorted(key, runs[hit], "right")
+                text = np.searchsorted(ends, hit, side="right") - 1
                 pairs = set()
-                for size, (key, item, quick) in index.items():
-                    runs, ends = windows(found, offsets, size)
-                    hit = np.flatnonzero(quick[runs >> np.uint64(42)])
-                    low, high = np.searchsorted(key, runs[hit], "left"), np.searchsorted(key, runs[hit], "right")
-                    text = np.searchsorted(ends, hit, side="right") - 1
-                    for t, x, y in zip(text[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                        pairs.update((t, i) for i in item[x:y].tolist())
+                for t, x, y in set(zip(text[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist())):
+                    pairs.update((t, i) for i in item[x:y].tolist())
+                for t in np.flatnonzero(np.diff(offsets) < least).tolist() if whole else ():
+                    pairs.update((t, i) for i in whole.get(found[offsets[t]:offsets[t + 1]].tobytes(), ()))
                 for t, i in sorted(pairs):
                     doc, own = found[offsets[t]:offsets[t + 1]], words[i]
                     marked = tiles(doc, own, min(least, len(own)))
