@@ -1,16 +1,18 @@
-"""Licence notices in documents: a trained paragraph classifier, confirmed by templates.
-
-Paragraphs (lines) become word pairs and single words in a hashed sparse vector; multinomial
-logistic regression tells licence families from other text.  It learns from the notices below,
-whole and in parts, against paragraphs of the corpus.  Half of those paragraphs only serve
-to calibrate: the chance that a paragraph must reach lies above that of all but ``FALSE_SHARE``
-of them, and anything below is unknown.  A prediction stands if enough of the paragraph's words
-come from one notice of the predicted family.  A paragraph can also hold a notice among other text:
-if it covers enough of a notice, the words that they share are classified on their own.
-
-Only paragraphs with one of the ``CUES`` are scored, as every notice has one.  Everything runs in
-Spark's own operators.  Null and empty texts have no notices; a notice that occurs twice is
-reported twice if it stands in two paragraphs.  A paragraph can state several families.
+"""Licence notices in documents: a trained classifier of passages, confirmed by templates.
+
+Every paragraph (line) is read in passages of up to ``2 * STEP`` words, each half a passage on from the
+last, so any run of ``STEP`` words stands whole in one of them.  A passage's words and pairs of
+neighbours form a hashed sparse vector, and multinomial logistic regression gives the chance
+of each licence family and of none (unknown).  It learns from the notices below, alone and
+inside other text, against passages of the corpus.  Half of the corpus passages only serve to calibrate: a
+passage states a licence if its chance to do so lies above that of all but ``FALSE_SHARE`` of them, and
+reaches ``LEAST``.  (Fewer than ``1 / FALSE_SHARE`` such passages can't tell that share; then ``LEAST`` alone counts.)
+
+The classifier names the families that are likelier than none.  A named family stands if the passage holds enough of one of the family's
+templates, and no other family's template fits better.  A passage can state several families.
+
+Everything runs in Spark's own operators.  Null and empty texts have no notices.  A notice that
+stands in two paragraphs is reported twice; rows that share a ``doc_id`` count as one document.
 """
 
 from __future__ import annotations
@@ -19,50 +21,57 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import plain_text, written
 from shoplens.sources.tables import read_table
 
 FEATURES = 1 << 14
+STEP = 20
 SAMPLED_DOCS = 1000
-SAMPLED_LINES = 10_000
+SAMPLED_PASSAGES = 10_000
 FALSE_SHARE = 0.001
-CONFIRMED = 0.7
-CUES = "licen[cs]|copyright|warrant|redistribut|permission|public domain"
-
-# Short notices by which files and pages state their licence.
-NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "This project is released under the Apache 2.0 license."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
-    ("mit", "Released under the MIT License."),
-    ("mit", "This software is licensed under the terms of the MIT license."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "Distributed under the GNU General Public License, version 2 or later. GPL license."),
-    ("lgpl", "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License."),
-    ("lgpl", "Licensed under the GNU Lesser General Public License, version 2.1. LGPL license."),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("bsd", "Use of this source code is governed by a BSD-style license. Licensed under the BSD 3-Clause License."),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc", "Licensed under CC BY-NC 4.0."),
-    ("cc", "Text is available under the Creative Commons Attribution-ShareAlike License. Licensed under CC BY-SA 4.0."),
-    ("public_domain", "This is free and unencumbered software released into the public domain."),
-    ("public_domain", "To the extent possible under law, the author has waived all copyright. Dedicated to the public domain under CC0 1.0."),
+# A passage must reach this chance in any case.
+LEAST = 0.5
+# The share of a template that a passage must hold.
+CONFIRMED = 0.75
+
+# The names by which texts refer to a licence, in the languages of the documents.
+NAMES = {
+    "agpl": ["GNU Affero General Public License", "AGPL", "AGPLv3", "AGPL-3.0"],
+    "apache": ["Apache License", "Apache License, Version 2.0", "Apache 2.0", "Apache-Lizenz", "licence Apache", "licencia Apache"],
+    "boost": ["Boost Software License", "BSL-1.0"],
+    "bsd": ["BSD License", "BSD 3-Clause", "BSD 2-Clause", "BSD-style license", "BSD-Lizenz", "licence BSD", "licencia BSD"],
+    "cc": ["Creative Commons", "CC BY", "CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "CC BY-ND 4.0"],
+    "epl": ["Eclipse Public License", "EPL-2.0"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0"],
+    "isc": ["ISC License", "ISC-Lizenz", "licence ISC", "licencia ISC"],
+    "lgpl": ["GNU Lesser General Public License", "LGPL", "LGPLv3", "LGPL-2.1", "LGPL-3.0"],
+    "mit": ["MIT License", "MIT licensed", "MIT-Lizenz", "licence MIT", "licencia MIT", "License-Identifier: MIT"],
+    "mpl": ["Mozilla Public License", "MPL-2.0", "MPL 2.0"],
+    "public_domain": ["CC0", "CC0 1.0", "Unlicense", "released into the public domain", "dedicated to the public domain"],
+}
+# Sentences that state a licence by its name.
+FRAMES = [
+    "{}", "Released under the {}.", "Licensed under the {}.", "This project is {}.", "This work is licensed under the {}, version 3.",
+    "This software is distributed under the terms of the {}.", "SPDX-License-Identifier: {}", "License: {}",
+    "Use of this source code is governed by the {} that can be found in the LICENSE file.", "The code is available under {}.",
+    "Dieses Werk steht unter der {}.", "Veröffentlicht unter der {}.", "Publié sous {}.", "Ce logiciel est distribué sous {}.",
+    "Publicado bajo la {}.", "Este programa se distribuye bajo {}.",
 ]
-# Whole paragraphs of the licences and their headers.
-PARAGRAPHS = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
-    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
-    ("public_domain", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+# Clauses of the licences and of the headers that they ask for.
+CLAUSES = [
+    ("apache", "you may not use this file except in compliance with the License"),
+    ("apache", "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mit", "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("public_domain", "This is free and unencumbered software released into the public domain"),
+    ("public_domain", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("public_domain", "the author has waived all copyright and related or neighboring rights"),
 ]
 # Sentences that use the same words without stating a licence.
 OTHER_USES = [
@@ -74,89 +83,109 @@ OTHER_USES = [
     "Copyright disputes between the two publishers went on for years.",
     "The general public was not allowed to use the work rooms.",
     "Police issued a warrant for the arrest of the suspect.",
+    "Researchers at MIT published a study of the river.",
+    "The Apache helicopter landed behind the village.",
+    "A creative boost for the commons came from the new mayor.",
+    "Der Verein verlor seine Lizenz nach dem Urteil.",
+    "Elle a obtenu une licence de lettres à Lyon.",
+    "Perdió la licencia de conducir el año pasado.",
 ]
 
 
-def _words(column: str) -> F.Column:
-    return F.filter(F.split(F.lower(F.col(column)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _terms(text: str) -> F.Column:
+    """The distinct words of a text and its pairs of neighbouring words."""
+    words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_distinct(F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull())))
 
 
-def _features(lines: DataFrame) -> DataFrame:
-    """Add ``words`` and ``terms``: the words and all pairs of neighbours."""
-    words = lines.withColumn("words", _words("line"))
-    pairs = F.when(F.size("words") > 1, F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(1))),
-                                                   F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(1))),
-                                                   lambda a, b: F.concat_ws(" ", a, b))).otherwise(F.array().cast("array<string>"))
-    return words.withColumn("terms", F.concat("words", pairs))
+def passages(docs: DataFrame) -> DataFrame:
+    """doc_id, paragraph (line number from 0) and passage: all text, in overlapping runs of words."""
+    lines = docs.select("doc_id", F.posexplode(F.split(plain_text(), r"\r\n|\r|\n")).alias("paragraph", "line"))
+    steps = F.regexp_extract_all("line", F.lit(rf"(?:\S++\s++){{0,{STEP - 1}}}\S++"), F.lit(0))
+    parts = lines.select("doc_id", "paragraph", steps.alias("steps")).where(F.size("steps") > 0)
+    later = F.slice("steps", 2, F.greatest(F.size("steps") - 1, F.lit(1)))
+    both = F.when(F.size("steps") == 1, F.col("steps")).otherwise(
+        F.filter(F.zip_with("steps", later, lambda a, b: F.concat(a, F.lit(" "), b)), lambda x: x.isNotNull()))
+    return parts.select("doc_id", "paragraph", F.explode(both).alias("passage"))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (line number from 0) and line of every line that is not blank."""
-    lines = docs.select("doc_id", F.posexplode(F.split(plain_text(), r"\r\n|\r|\n")).alias("paragraph", "line"))
-    return lines.where(F.trim("line") != "")
+def _templates(spark: SparkSession) -> DataFrame:
+    """One row with all templates: the names and clauses of every family."""
+    rows = [(family, name) for family, names in NAMES.items() for name in names] + CLAUSES
+    terms = spark.createDataFrame(rows, "family string, text string").select("family", _terms("text").alias("terms"))
+    return terms.agg(F.collect_list(F.struct("family", "terms")).alias("templates"))
+
+
+def _compared(found: DataFrame) -> DataFrame:
+    """Add ``fits``: for every template its family, and the share of its terms that the passage holds."""
+    fits = F.transform("templates", lambda t: F.struct(
+        t["family"].alias("family"), (F.size(F.array_intersect(t["terms"], F.col("terms"))) / F.size(t["terms"])).alias("share")))
+    return found.join(F.broadcast(_templates(found.sparkSession))).withColumn("fits", fits).drop("templates")
 
 
-def _sampled_lines(docs: DataFrame) -> DataFrame:
-    """Lines without cues from a bounded number of documents, chosen by a hash of their id."""
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCS)
-    lines = paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    return (lines.where(~F.lower("line").rlike(CUES)).orderBy(F.xxhash64("doc_id", "paragraph"), "line")
-                 .limit(SAMPLED_LINES).select("line"))
+def _sampled_passages(docs: DataFrame) -> DataFrame:
+    """Passages that fit no template, from a bounded number of documents chosen by a hash of their id; numbered from 0."""
+    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCS)
+    some = (passages(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("passage").distinct()
+            .orderBy(F.xxhash64("passage"), "passage").limit(SAMPLED_PASSAGES).withColumn("terms", _terms("passage")))
+    free = _compared(some).where(~F.exists("fits", lambda fit: fit["share"] >= CONFIRMED))
+    return free.select("passage", (F.row_number().over(Window.orderBy(F.xxhash64("passage"), "passage")) - 1).alias("n"))
 
 
 def _examples(docs: DataFrame, families: list[str]) -> DataFrame:
-    """line, label and calibrate: parts of the notices by family, and other text with label 0."""
+    """terms, label and calibrate: notices by family, alone and inside other text, and other text with label 0."""
     spark = docs.sparkSession
-    notices = spark.createDataFrame([(float(families.index(f)), t) for f, t in NOTICES + PARAGRAPHS], "label double, text string")
-    words = notices.withColumn("w", F.split("text", " ")).withColumn("n", F.size("w"))
-    spans = (words.withColumn("first", F.explode(F.expr("sequence(1, 1 + n div 4)")))
-                  .withColumn("size", F.explode(F.expr("sequence(n - n div 4 - first + 1, n - first + 1)"))))
-    known = spans.where("size > 0").select(F.array_join(F.expr("slice(w, first, size)"), " ").alias("line"), "label",
-                                           F.lit(False).alias("calibrate"))
-    uses = spark.createDataFrame([(t,) for t in OTHER_USES * 10], "line string").withColumn("calibrate", F.lit(False))
-    other = _sampled_lines(docs).withColumn("calibrate", F.pmod(F.xxhash64("line"), F.lit(2)) == 0)
-    return known.unionByName(other.unionByName(uses).withColumn("label", F.lit(0.0)))
+    other = written(_sampled_passages(docs), "licence-other-text")
+    stated = [(family, frame.format(name)) for family, names in NAMES.items() for name in names for frame in FRAMES] + CLAUSES * 8
+    notices = spark.createDataFrame([(n, float(families.index(family)), text) for n, (family, text) in enumerate(stated)],
+                                    "n int, label double, notice string")
+    # Only passages that don't calibrate surround the notices.
+    learned = other.where("n % 2 = 0").withColumn("n", F.expr("n div 2"))
+    around = F.split("passage", " ")
+    before = F.array_join(F.slice(around, 1, F.col("n") % STEP), " ")
+    after = F.array_join(F.slice(around, STEP, STEP - F.col("n") % STEP), " ")
+    inside = notices.join(learned, "n").select("label", F.concat_ws(" ", before, "notice", after).alias("text"))
+    uses = spark.createDataFrame([(0.0, text) for text in OTHER_USES * 10], "label double, text string")
+    known = notices.select("label", F.col("notice").alias("text")).unionByName(inside).unionByName(uses).withColumn("calibrate", F.lit(False))
+    rest = other.select(F.lit(0.0).alias("label"), F.col("passage").alias("text"), (F.col("n") % 2 == 1).alias("calibrate"))
+    return known.unionByName(rest).select(_terms("text").alias("terms"), "label", "calibrate")
 
 
 def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The classifier, its families (the first is unknown) and the chance that a prediction must reach."""
-    families = ["unknown", *sorted({family for family, _ in NOTICES})]
-    examples = written(_features(_examples(docs, families)).select("terms", "label", "calibrate"), "licence-examples")
+    """The classifier, its families (the first is unknown) and the chance to state a licence that a passage must reach."""
+    families = ["unknown", *sorted(NAMES)]
+    examples = written(_examples(docs, families), "licence-examples")
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
     learner = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40)
     fitted = learner.fit(hashing.transform(examples.where("not calibrate")).coalesce(1))
     model = PipelineModel([hashing, fitted])
-    known = 1 - F.element_at(vector_to_array("probability"), 1)
-    bound = model.transform(examples.where("calibrate")).agg(F.percentile(known, F.lit(1 - FALSE_SHARE))).first()[0]
-    return model, families, max(0.5, bound or 0.0)
+    stated = 1 - F.element_at(vector_to_array("probability"), 1)
+    bound = model.transform(examples.where("calibrate")).agg(
+        F.when(F.count("*") * FALSE_SHARE >= 1, F.percentile(stated, F.lit(1 - FALSE_SHARE)))).first()[0]
+    return model, families, max(LEAST, bound or 0.0)
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """Every licence notice: doc_id, paragraph, line, family, probability, template_share.
+    """Every licence notice: doc_id, paragraph, family, probability, template_share, passage.
 
-    ``template_share`` is the share of the paragraph that comes from a notice, or of a notice that the paragraph holds.
+    ``probability`` is the chance that the passage states a licence, ``template_share`` the share of the
+    family's best template that it holds.  Where passages of one paragraph agree, the likeliest is returned.
     """
     model, families, least = train(docs)
-    cued = docs.select("doc_id", "text").where(F.lower("text").rlike(CUES))
-    lines = _features(paragraphs(cued).where(F.lower("line").rlike(CUES)))
-    templates = _features(docs.sparkSession.createDataFrame(NOTICES + PARAGRAPHS, "family string, line string"))
-    known = templates.agg(F.collect_list(F.struct("family", F.array_distinct("terms").alias("terms"))).alias("templates"))
-
-    def compared(t: F.Column) -> F.Column:
-        both = F.array_intersect("terms", t["terms"])
-        own, covered = F.size(both) / F.size("terms"), F.size(both) / F.size(t["terms"])
-        return F.struct(t["family"].alias("family"), F.greatest(own, covered).alias("share"),
-                        F.when(own >= CONFIRMED, F.col("terms")).otherwise(both).alias("terms"))
-
-    matches = (lines.withColumn("terms", F.array_distinct("terms")).where(F.size("terms") > 0).join(F.broadcast(known))
-                    .withColumn("match", F.explode(F.filter(F.transform("templates", compared), lambda m: m["share"] >= CONFIRMED)))
-                    .select("doc_id", "paragraph", "line", F.col("match.family").alias("family"),
-                            F.col("match.share").alias("template_share"), F.col("match.terms").alias("terms")))
-    scored = (model.transform(matches).withColumn("probability", F.array_max(vector_to_array("probability")))
-                   .withColumn("predicted", F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)))
-    return (scored.where((F.col("predicted") == F.col("family")) & (F.col("probability") >= least))
-                  .groupBy("doc_id", "paragraph", "line", "family")
-                  .agg(F.max("probability").alias("probability"), F.max("template_share").alias("template_share")))
+    scored = model.transform(passages(docs).withColumn("terms", _terms("passage"))).select(
+        "doc_id", "paragraph", "passage", "terms", vector_to_array("probability").alias("chances"))
+    stated = scored.withColumn("probability", 1 - F.element_at("chances", 1)).where(F.col("probability") >= least)
+    named = F.filter(F.arrays_zip(F.array(*map(F.lit, families)).alias("family"), F.col("chances").alias("chance")),
+                     lambda x: x["chance"] > F.element_at("chances", 1))
+    best = F.array_max(F.transform("fits", lambda fit: fit["share"]))
+    own = F.array_max(F.transform(F.filter("fits", lambda fit: fit["family"] == F.col("family")), lambda fit: fit["share"]))
+    return (_compared(stated).withColumn("best", best).where(F.col("best") >= CONFIRMED)
+            .withColumn("family", F.explode(F.transform(named, lambda x: x["family"]))).withColumn("template_share", own)
+            .where((F.col("template_share") >= CONFIRMED) & (F.col("template_share") == F.col("best")))
+            .groupBy("doc_id", "paragraph", "family")
+            .agg(F.max("probability").alias("probability"), F.max("template_share").alias("template_share"),
+                 F.max_by("passage", F.struct("probability", "passage")).alias("passage")))
 
 
 def licence_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:

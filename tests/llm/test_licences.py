@@ -16,6 +16,16 @@ LINES = {
          "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
          "Software is furnished to do so, subject to the following conditions:", [(0, "mit")]),
     12: ("word " * 3000 + "This work is licensed under the GNU General Public License, version 3. " + "more " * 3000, [(0, "gpl")]),
+    13: ("This project is MIT licensed.", [(0, "mit")]), 14: ("SPDX-License-Identifier: Apache-2.0", [(0, "apache")]),
+    15: ("Released under the GPLv3.", [(0, "gpl")]), 16: ("Dieses Werk steht unter der MIT-Lizenz.", [(0, "mit")]),
+    17: ("Publié sous licence MIT.", [(0, "mit")]), 18: ("Released under the Boost Software License 1.0.", [(0, "boost")]),
+    19: ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+         "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+         [(0, "lgpl")]),
+    20: ("Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+         "compiled binary, for any purpose, commercial or non-commercial, and by any means.", [(0, "public_domain")]),
+    21: ("You may choose between the MIT License and the Apache License, Version 2.0.", [(0, "apache"), (0, "mit")]),
+    22: ("A student at MIT lost her licence to fly an Apache helicopter.", []),
 }
 
 
