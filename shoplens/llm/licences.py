@@ -93,10 +93,15 @@ OTHER_USES = [
 
 
 def _terms(text: str) -> F.Column:
-    """The distinct words of a text and its pairs of neighbouring words."""
+    """The words of a text and its pairs of neighbouring words."""
     words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull())))
+
+    def with_pairs(w: F.Column) -> F.Column:
+        pairs = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.concat(w, F.zip_with(F.slice(w, 1, pairs), F.slice(w, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b)))
+
+    # As the only element of an array, the words are computed once for all their uses.
+    return F.element_at(F.transform(F.array(words), with_pairs), 1)
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def passages(docs: DataFrame) -> DataFrame:
 def _templates(spark: SparkSession) -> DataFrame:
     """One row with all templates: the names and clauses of every family."""
     rows = [(family, name) for family, names in NAMES.items() for name in names] + CLAUSES
-    terms = spark.createDataFrame(rows, "family string, text string").select("family", _terms("text").alias("terms"))
+    terms = spark.createDataFrame(rows, "family string, text string").select("family", F.array_distinct(_terms("text")).alias("terms"))
     return terms.agg(F.collect_list(F.struct("family", "terms")).alias("templates"))
 
 
