@@ -1,7 +1,7 @@
 """Licence notices in documents: a trained classifier of passages, confirmed by templates.
 
-Every paragraph (line) is read in passages of up to ``2 * STEP`` words, each half a passage on from the
-last, so any run of ``STEP`` words stands whole in one of them.  A passage's words and pairs of
+Every paragraph (line) is read in passages of up to ``3 * STEP`` words that overlap by ``STEP``, so any run
+of ``STEP`` words stands whole in one of them.  A passage's words and pairs of
 neighbours form a hashed sparse vector, and multinomial logistic regression gives the chance
 of each licence family and of none (unknown).  It learns from the notices below, alone and
 inside other text, against passages of the corpus.  Half of the corpus passages only serve to calibrate: a
@@ -29,6 +29,9 @@ from shoplens.sources.tables import read_table
 
 FEATURES = 1 << 14
 STEP = 20
+# Captures up to three steps of words and goes on after two, or at the end of the line if the third holds its last words.
+PASSAGE = (rf"(?=((?:\S++\s++){{0,{3 * STEP - 1}}}\S++))(?:\S++\s*+){{1,{2 * STEP}}}+"
+           rf"(?:(?:\S++\s*+){{0,{STEP}}}+\z)?+")
 SAMPLED_DOCS = 1000
 SAMPLED_PASSAGES = 10_000
 FALSE_SHARE = 0.001
@@ -107,12 +110,7 @@ def _terms(text: str) -> F.Column:
 def passages(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph (line number from 0) and passage: all text, in overlapping runs of words."""
     lines = docs.select("doc_id", F.posexplode(F.split(plain_text(), r"\r\n|\r|\n")).alias("paragraph", "line"))
-    steps = F.regexp_extract_all("line", F.lit(rf"(?:\S++\s++){{0,{STEP - 1}}}\S++"), F.lit(0))
-    parts = lines.select("doc_id", "paragraph", steps.alias("steps")).where(F.size("steps") > 0)
-    later = F.slice("steps", 2, F.greatest(F.size("steps") - 1, F.lit(1)))
-    both = F.when(F.size("steps") == 1, F.col("steps")).otherwise(
-        F.filter(F.zip_with("steps", later, lambda a, b: F.concat(a, F.lit(" "), b)), lambda x: x.isNotNull()))
-    return parts.select("doc_id", "paragraph", F.explode(both).alias("passage"))
+    return lines.select("doc_id", "paragraph", F.explode(F.regexp_extract_all("line", F.lit(PASSAGE), F.lit(1))).alias("passage"))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -148,8 +146,8 @@ def _examples(docs: DataFrame, families: list[str]) -> DataFrame:
     # Only passages that don't calibrate surround the notices.
     learned = other.where("n % 2 = 0").withColumn("n", F.expr("n div 2"))
     around = F.split("passage", " ")
-    before = F.array_join(F.slice(around, 1, F.col("n") % STEP), " ")
-    after = F.array_join(F.slice(around, STEP, STEP - F.col("n") % STEP), " ")
+    before = F.array_join(F.slice(around, 1, F.col("n") % (2 * STEP)), " ")
+    after = F.array_join(F.slice(around, F.col("n") % (2 * STEP) + 1, 2 * STEP - F.col("n") % (2 * STEP)), " ")
     inside = notices.join(learned, "n").select("label", F.concat_ws(" ", before, "notice", after).alias("text"))
     uses = spark.createDataFrame([(0.0, text) for text in OTHER_USES * 10], "label double, text string")
     known = notices.select("label", F.col("notice").alias("text")).unionByName(inside).unionByName(uses).withColumn("calibrate", F.lit(False))

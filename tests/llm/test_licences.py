@@ -1,6 +1,6 @@
 import pytest
 
-from shoplens.llm.licences import licence_notices, licence_notices_job
+from shoplens.llm.licences import licence_notices, licence_notices_job, passages
 
 # Texts made up for this test.
 LINES = {
@@ -36,6 +36,18 @@ def test_finds_families_and_leaves_other_text(spark):
     assert got == [(i, p, f) for i, (_, found) in LINES.items() for p, f in found]
 
 
+def test_every_run_of_twenty_words_stands_in_one_passage(spark):
+    sizes = [1, 19, 20, 21, 40, 41, 59, 60, 61, 79, 80, 100, 101, 3000]
+    docs = spark.createDataFrame([(n, "  " + " ".join(map(str, range(n))) + " ") for n in sizes], "doc_id long, text string")
+    found = {n: [] for n in sizes}
+    for row in passages(docs).collect():
+        found[row.doc_id].append([int(word) for word in row.passage.split()])
+    for n in sizes:
+        held = {start for part in found[n] for start in range(part[0], part[-1] - 18)}
+        assert held == set(range(max(0, n - 19))) and {word for part in found[n] for word in part} == set(range(n))
+        assert len(found[n]) == max(1, -(-(n - 20) // 40))
+
+
 def test_empty_table(spark):
     assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
