@@ -168,6 +168,19 @@ def test_long_stopword_lists_leave_each_text_its_own_tokens(spark):
     assert got == {text(i): [word(30_000 + i), word(40_000 + i), word(30_000 + i)] for i in range(400)}
 
 
+def test_tokens_are_kept_apart_from_their_texts(spark):
+    texts = ["가나 다라 가나", "다라 x 마바 가나", "abc", "마바"]
+    reviews = spark.createDataFrame([(1, 5, i, t) for i, t in enumerate(texts)] + [(2, 1, 0, texts[0])],
+                                    "product_id long, rating int, position int, content string")
+    stop = spark.createDataFrame([("마바", "l", 1)], "word string, list_name string, line_no int")
+    numbered = corpus.number_texts(reviews)
+    tokens = corpus.text_tokens(numbered, stop)
+    assert "content" not in tokens.columns
+    vocab = spark.createDataFrame([("가나", 1), ("다라", 70_000)], "word string, word_id int")
+    got = {r.content: r.ids for r in corpus.encode_tokens(tokens, vocab, numbered).collect()}
+    assert got == dict(zip(texts, [[1, 70_000, 1], [70_000, 1], [], []]))
+
+
 def test_overlapping_subcategories_are_not_read_to_their_ends(spark, monkeypatch):
     # Twin subcategories with the same 600 products, one more with half of them, and 40 customers who like all three.
     listed = [(p, c, "x", 1.0 + p % 9 / 2, 10 + p % 83) for p in range(600) for c in ("a", "b", "c") if c != "c" or p % 2]
