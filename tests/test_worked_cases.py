@@ -181,6 +181,25 @@ def test_tokens_are_kept_apart_from_their_texts(spark):
     assert got == dict(zip(texts, [[1, 70_000, 1], [70_000, 1], [], []]))
 
 
+def test_stopwords_leave_the_vocabulary_after_counting(spark):
+    rows = [(1, "a", "train", ["불용", "나무", "x", "가방"]), (2, "b", "train", ["불용", "가방", "불용", "나무", "x"]), (3, "c", "test", ["불용"])]
+    texts = spark.createDataFrame(rows, "text_no bigint, content string, split string, tokens array<string>")
+    stop = spark.createDataFrame([("불용",)], "word string")
+    vocab = corpus.build_vocabulary(texts, 2, stopwords=stop)
+    assert sorted((r.word_id, r.word, r.freq) for r in vocab.collect()) == [(1, "나무", 2), (2, "가방", 2)]
+    assert {r.content: r.ids for r in corpus.encode_tokens(texts, vocab).collect()} == {"a": [1, 2], "b": [2, 1], "c": []}
+    assert corpus.rare_word_stats(texts, stopwords=stop).first().n_words == 2
+
+
+def test_letters_and_blanks_beyond_the_basic_plane(spark):
+    from shoplens.functions.text import is_blank, keep_letters
+    texts = ["가\u00a0나😀\n다\u3000!", "\u2003\n\t ", "", None, "😀"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string").orderBy("n")
+    got = df.select(keep_letters("t").alias("k"), keep_letters("t", "a-z😀").alias("e"), is_blank("t").alias("b")).collect()
+    assert [r.k for r in got] == ["가\u00a0나\n다\u3000", "\u2003\n\t ", "", None, ""]
+    assert got[4].e == "😀" and [r.b for r in got] == [False, True, True, True, False]
+
+
 def test_overlapping_subcategories_are_not_read_to_their_ends(spark, monkeypatch):
     # Twin subcategories with the same 600 products, one more with half of them, and 40 customers who like all three.
     listed = [(p, c, "x", 1.0 + p % 9 / 2, 10 + p % 83) for p in range(600) for c in ("a", "b", "c") if c != "c" or p % 2]
