@@ -37,3 +37,12 @@ def test_long_texts_are_prepared_as_in_training(spark):
                         F.lit(0).alias("label"))
     trained = models.training_rows(corpus.prepare_corpus(rows, vocab), vocab).first().tf
     assert scored == trained and len(scored.indices) == 300
+
+
+def test_scored_texts_lose_stopwords_that_the_vocabulary_holds(spark):
+    vocab = spark.createDataFrame([("나무", 1), ("불용", 2), ("가방", 3)], "word string, word_id int")
+    stop = spark.createDataFrame([("l", 1, "불용")], "list_name string, line_no int, word string")
+    texts = spark.createDataFrame([("불용 가방 나무 가방",), ("불용",)], "content string")
+    got = {r.content: r.tf for r in models.prepare_texts(texts, stop, vocab).collect()}
+    assert {k: (v.size, dict(zip(v.indices.tolist(), v.values.tolist()))) for k, v in got.items()} == {
+        "불용 가방 나무 가방": (4, {1: 1.0, 3: 2.0}), "불용": (4, {})}
