@@ -78,6 +78,10 @@ def test_word_vectors_separate_rating_moods(spark, data_root):
     assert within > across
 
 
+def test_more_texts_get_more_tasks_for_word_vectors():
+    assert [models.learning_tasks(n) for n in (0, 1_000_000, 1_000_001, 6_000_000)] == [4, 4, 5, 24]
+
+
 @pytest.fixture(scope="module")
 def small_rows(spark, data_root):
     return models._prepared(spark, os.path.join(data_root, "sf0.001"))[0]
