@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shoplens.plans import external, models, sampling
@@ -27,6 +28,16 @@ def test_model_beats_majority_and_reloads(spark, data_root, scratch):
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
 
 
+def test_every_task_finds_rows_to_learn_from(spark):
+    # Made-up rows that lie together by split, as stored ones do.
+    made = [(split, float(n % 3), Vectors.sparse(5, {1 + n % 4: 1.0})) for split in ("test", "train") for n in range(40)]
+    rows = spark.createDataFrame(made, ["split", "label", "tf"]).repartitionByRange(2, "split")
+    _, features = models.featurize(rows)
+    for found in (features.where("split = 'train'"), models.learning_rows(rows)):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40 and len(sizes) == 2 and min(sizes) >= 10
+
+
 def test_score_with_ignores_batching(spark, data_root):
     reviews = read_table(spark, os.path.join(data_root, "sf0.001"), "reviews")
     small = external.score_with(reviews, external.text_profile_model, batch_size=3)
