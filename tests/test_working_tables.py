@@ -1,5 +1,6 @@
 """Tables that a job stores for its own later steps."""
 
+from shoplens.plans import corpus
 from shoplens.session import stored
 
 
@@ -12,3 +13,7 @@ def test_stored_tables_are_dense(spark):
     rows = spark.createDataFrame([(1, "좋아요 정말"), (2, None)], "text_no long, content string")
     table = stored(rows, "texts")
     assert dense(table) and sorted(table.collect()) == sorted(rows.collect())
+
+
+def test_the_prepared_corpus_is_dense(spark, data_root):
+    assert dense(corpus.corpus_prep(spark, f"{data_root}/sf0.001"))
