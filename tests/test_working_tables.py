@@ -1,6 +1,6 @@
 """Tables that a job stores for its own later steps."""
 
-from shoplens.plans import corpus
+from shoplens.plans import corpus, models
 from shoplens.session import stored
 
 
@@ -17,3 +17,10 @@ def test_stored_tables_are_dense(spark):
 
 def test_the_prepared_corpus_is_dense(spark, data_root):
     assert dense(corpus.corpus_prep(spark, f"{data_root}/sf0.001"))
+
+
+def test_word_counts_are_dense(spark):
+    rows = spark.createDataFrame([("train", [2, 1, 2])], "split string, ids array<int>")
+    vocab = spark.createDataFrame([("a", 1), ("b", 2)], "word string, word_id int")
+    counted = models.with_word_counts(rows, vocab)
+    assert dense(counted) and list(counted.first()["tf"].toArray()) == [0, 1, 2]
