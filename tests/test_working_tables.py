@@ -2,6 +2,7 @@
 
 from shoplens.plans import corpus, models
 from shoplens.session import stored
+from shoplens.sources.tables import SCHEMAS
 
 
 def dense(df) -> bool:
@@ -15,8 +16,13 @@ def test_stored_tables_are_dense(spark):
     assert dense(table) and sorted(table.collect()) == sorted(rows.collect())
 
 
-def test_the_prepared_corpus_is_dense(spark, data_root):
-    assert dense(corpus.corpus_prep(spark, f"{data_root}/sf0.001"))
+def test_the_prepared_corpus_is_dense(spark, scratch):
+    # Made-up reviews of words that are frequent enough for the vocabulary.
+    reviews = [(i, 1, i % 5 + 1, f"좋아요 정말 {i}") for i in range(40)]
+    spark.createDataFrame(reviews, "product_id long, position int, rating int, content string").write.parquet(f"{scratch}/reviews.parquet")
+    spark.createDataFrame([("a", 1, "그리고")], SCHEMAS["stopword_lists"]).write.parquet(f"{scratch}/stopword_lists.parquet")
+    prepared = corpus.corpus_prep(spark, scratch)
+    assert dense(prepared) and prepared.count() == 40
 
 
 def test_word_counts_are_dense(spark):
