@@ -38,6 +38,30 @@ def test_every_task_finds_rows_to_learn_from(spark):
         assert sum(sizes) == 40 and len(sizes) == 2 and min(sizes) >= 10
 
 
+def test_learning_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(split):
+        read.add(1)
+        return split
+
+    made = [("train", float(n % 3), Vectors.sparse(5, {1 + n % 4: 1.0})) for n in range(40)]
+    rows = spark.createDataFrame(made, ["split", "label", "tf"]).withColumn("split", noted.asNondeterministic()("split"))
+    models.fit(rows, budget=3)
+    assert read.value == 40
+
+
+def test_evaluation_counts_the_words_of_a_text_once(spark, data_root, monkeypatch):
+    counted, count = [], models.with_word_counts
+    monkeypatch.setattr(models, "with_word_counts", lambda *given: counted.append(1) or count(*given))
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = models.evaluate_predictions_job(spark, data_dir).first()
+    test = models.train_rating_model(spark, data_dir).where("split = 'test'").first()
+    assert len(counted) == 2 and got.n == test.n
+    assert got.accuracy == pytest.approx(test.accuracy) and got.log_loss == pytest.approx(test.log_loss)
+
+
 def test_score_with_ignores_batching(spark, data_root):
     reviews = read_table(spark, os.path.join(data_root, "sf0.001"), "reviews")
     small = external.score_with(reviews, external.text_profile_model, batch_size=3)
