encoder_inputs: count words in a hash table instead of sorting every token

Symptom: Building the vocabulary spilled to disk, because each task sorted all tokens of its texts before it counted them.
Evidence: Over 3,078,000 reviews with 2 GB of memory, encoder_inputs spilled 955 MB: 346 MB in the word count and 609 MB where token ids are gathered per text. A word's first place was a struct, which Spark can't keep in its hash aggregation.
Fix: The first place is one decimal number that rises by text and then by position, so words are counted as they are read. Ids and order stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1543 -> 1265 s, shuffle 5.55 -> 5.56 GB, spill 1.48 -> 1.48 GB, read 3.13 -> 2.57 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 8290 -> 6801 s, shuffle 33.52 -> 33.56 GB, spill 15.19 -> 8.88 GB, read 18.87 -> 15.58 GB, longest task 110 -> 34 s, peak JVM execution memory of a task 2617 -> 235 MB; with hot keys, at 1 GB of input CPU 1314 -> 1301 s, shuffle 5.54 -> 5.54 GB, spill 1.39 -> 1.48 GB, read 3.12 -> 2.57 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -138,13 +138,15 @@ def prepared_texts(reviews: DataFrame, stopword_lists: DataFrame, seed: int = 42
 
 
 def token_frequencies(texts: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
-    """Per word of the train and validation texts: its count and first place (text, position).
+    """Per word of the train and validation texts: its count and first place (a number that rises by text, then position).
 
     ``stopwords`` and one-character words are dropped once they are counted, when each is a single row.
     """
     fit = texts.where(F.col("split").isin("train", "validation"))
     occ = fit.select("text_no", F.posexplode("tokens").alias("pos", "word"))
-    freq = occ.groupBy("word").agg(F.count("*").alias("freq"), F.min(F.struct("text_no", "pos")).alias("first"))
+    # As one number the place is counted in a hash table of words; a struct would have every token sorted first.
+    place = F.col("text_no").cast("decimal(19)") * F.lit(1 << 31) + F.col("pos")
+    freq = occ.groupBy("word").agg(F.count("*").alias("freq"), F.min(place).alias("first"))
     return freq if stopwords is None else remove_stopwords(freq, stopwords, tokens_col="word")
 
 

@@ -125,6 +125,17 @@ def test_vocabulary_encoding_and_padding(spark):
     assert both == [{"a": [5, 7, 0, 0], "b": [2, 3, 4, 5], "c": [0] * 4}, {"a": [0, 0, 5, 7], "b": [2, 3, 4, 5], "c": [0] * 4}]
 
 
+def test_word_places_are_found_without_sorting_tokens(spark):
+    # Text numbers as high as the last rows of a table with very many tasks have.
+    top = 2**63 - 1
+    rows = [(top, "train", ["가", "나", "다"]), (top - 1, "test", ["라"]), (top - 1, "train", ["다", None, "가"]), (0, "train", [])]
+    texts = spark.createDataFrame(rows, "text_no bigint, split string, tokens array<string>")
+    found = corpus.token_frequencies(texts)
+    assert [(r.word, r.freq) for r in found.orderBy("first").collect()] == [("다", 2), (None, 1), ("가", 2), ("나", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_keep_hangul_and_softmax(spark):
     df = spark.createDataFrame([("좋아요!! A1 ㅋㅋ", [1.0, 2.0, 3.0])], "t string, x array<double>")
     from shoplens.functions.text import keep_letters
