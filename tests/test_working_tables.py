@@ -25,6 +25,15 @@ def test_the_prepared_corpus_is_dense(spark, scratch):
     assert dense(prepared) and prepared.count() == 40
 
 
+def test_the_vocabulary_needs_one_stored_table_of_texts(spark, data_root, monkeypatch):
+    names = []
+    monkeypatch.setattr(corpus, "stored", lambda df, name: names.append(name) or stored(df, name))
+    texts, _ = corpus._texts(spark, f"{data_root}/sf0.001")
+    assert len(names) == 1 and {"text_no", "content", "label", "split", "tokens"} == set(texts.columns)
+    same = texts.select("content", corpus.tokenize(texts.content).alias("tokens"))
+    assert texts.select("content", "tokens").exceptAll(same).count() == 0
+
+
 def test_word_counts_are_dense(spark):
     rows = spark.createDataFrame([("train", [2, 1, 2])], "split string, ids array<int>")
     vocab = spark.createDataFrame([("a", 1), ("b", 2)], "word string, word_id int")
